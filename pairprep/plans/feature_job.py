@@ -56,8 +56,10 @@ def stage_features(rows: DataFrame, folder: str) -> None:
     rows.write.partitionBy("status").parquet(folder)
 
 
-def staged(spark: SparkSession, folder: str, status: str) -> DataFrame:
-    return spark.read.parquet(folder).where(F.col("status") == status).drop("status")
+def staged(spark: SparkSession, folder: str, status: str, schema=None) -> DataFrame:
+    """Staged rows of one status; ``schema`` keeps an empty run readable."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder).where(F.col("status") == status).drop("status")
 
 
 def run_feature_job(
@@ -82,8 +84,9 @@ def run_feature_job(
     rows, observation = feature_rows(lines, dictionary, rebalance=rebalance)
     stage_features(rows, staging)
     counters = {k: int(v) for k, v in observation.get.items()}
-    overwrite_table(staged(spark, staging, config.STATUS_RECORD), results_table)
-    overwrite_table(staged(spark, staging, config.STATUS_ERROR), errors_table)
+    schema = rows.schema
+    overwrite_table(staged(spark, staging, config.STATUS_RECORD, schema), results_table)
+    overwrite_table(staged(spark, staging, config.STATUS_ERROR, schema), errors_table)
     return counters
 
 

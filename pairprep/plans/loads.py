@@ -66,7 +66,7 @@ def load_run(
     rows, _ = feature_rows(todo, dictionary, keep=tuple(KEY))
     staged = f"{root}/staging/run={run}"
     rows.write.mode("overwrite").partitionBy("status").parquet(staged)
-    out = spark.read.parquet(staged)
+    out = spark.read.schema(rows.schema).parquet(staged)
     out.where(F.col("status") == config.STATUS_RECORD).select(*KEY, *RESULT_COLUMNS).write.mode("overwrite").parquet(
         f"{root}/results/run={run}"
     )
