@@ -111,7 +111,7 @@ def start_feature_stream(
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Rows of every batch folder written so far (empty when none yet)."""
     try:
-        return spark.read.schema(schema).parquet(folder)
+        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
     except Exception as err:  # no batch folder yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
