@@ -38,6 +38,9 @@ PAIR_LINES_SCHEMA = T.StructType(
 )
 KEY = ["file_id", "line_no"]
 
+# Reference SQL (DuckDB) of what the deduplicating stream ends up holding.
+DISTINCT_LINES_SQL = "SELECT DISTINCT file_id, line_no, line, read_at FROM pair_lines"
+
 
 def read_line_stream(
     spark: SparkSession,
