@@ -118,3 +118,27 @@ def test_partitioning_does_not_change_result(spark, scratch):
     run_feature_job(spark, lines, None, b_res, b_err, rebalance=7)
     assert sorted(spark.table(a_res).collect()) == sorted(spark.table(b_res).collect())
     assert sorted(spark.table(a_err).collect()) == sorted(spark.table(b_err).collect())
+
+
+def test_command_line_run(spark, scratch):
+    from pairprep.__main__ import main
+
+    write_file(f"{scratch}/in/1", "a.csv", SYSTEM_INPUT)
+    write_file(f"{scratch}/dict", "abbreviations.txt", "str=street\n rd = road\nstr=strasse\n")
+    results, errors = tables(spark)
+    counters = main([
+        "--input-csv", f"{scratch}/in/*/*", "--dictionary", f"{scratch}/dict/abbreviations.txt",
+        "--results-table", results, "--errors-table", errors,
+    ])
+    assert counters == {"input_records": 4, "correct_records": 2, "wrong_records": 1}
+    assert spark.table(results).count() == 2
+
+
+def test_dictionary_file_numbers_lines(spark, scratch):
+    from pairprep.sources.dictionary import load_abbreviations
+    from pairprep.sources.dictionary_file import read_dictionary_file
+
+    write_file(f"{scratch}/dict", "d.txt", "st=street\r\nst=saint\nav=avenue\n")
+    entries = read_dictionary_file(spark, f"{scratch}/dict/d.txt")
+    assert [tuple(r) for r in entries.orderBy("entry_no").collect()] == [(1, "st=street"), (2, "st=saint"), (3, "av=avenue")]
+    assert {r.abbreviation: r.expansion for r in load_abbreviations(entries).collect()} == {"st": "saint", "av": "avenue"}
