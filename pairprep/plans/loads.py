@@ -29,6 +29,12 @@ from pairprep.workspace import new_folder
 
 KEY = ["file_id", "line_no"]
 LOG_SCHEMA = T.StructType([T.StructField("run", T.StringType()), T.StructField("file_id", T.LongType())])
+RESULTS_WITH_KEY = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in config.HEADER_FIELDS]
+    + [T.StructField("address_similarity", T.DoubleType()), T.StructField("city_similarity", T.DoubleType())]
+)
+ERRORS_ONLY = T.StructType([T.StructField("error", T.StringType()), T.StructField("line", T.StringType())])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -80,8 +86,9 @@ def load_run(
 def committed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Rows of ``table`` ('results' or 'errors') from committed runs only."""
     runs = loaded_files(spark, root).select("run").distinct()
-    rows = spark.read.parquet(f"{root}/{table}")
-    return rows.withColumn("run", F.col("run").cast("string")).join(runs, "run", "left_semi").drop("run")
+    schema = RESULTS_WITH_KEY if table == "results" else ERRORS_ONLY
+    rows = _read_or_empty(spark, f"{root}/{table}", T.StructType(schema.fields + [T.StructField("run", T.StringType())]))
+    return rows.join(runs, "run", "left_semi").drop("run")
 
 
 def incremental_feature_load(
