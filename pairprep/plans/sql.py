@@ -6,8 +6,8 @@ themselves are written with the DataFrame API.
 """
 
 # Lines with one trailing carriage return dropped, their fields, status and reason.
-_LINES = """
-WITH t AS (
+_LINES_CTES = """
+t AS (
   SELECT file_id, line_no, read_at, line AS raw_line,
          CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
   FROM pair_lines
@@ -25,6 +25,7 @@ WITH t AS (
   FROM s
 )
 """
+_LINES = "WITH " + _LINES_CTES
 
 _WS = (
     "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32)"
@@ -155,16 +156,48 @@ SELECT pair_id,
 FROM candidate_pairs
 """
 
-_DICTIONARY = """
-WITH parts AS (
+_DICTIONARY_CTES = """
+parts AS (
   SELECT entry_no, string_split(entry, '=') AS p FROM abbreviations
 ), entries AS (
   SELECT entry_no, trim(p[1], """ + _WS + """) AS abbreviation, trim(p[2], """ + _WS + """) AS expansion FROM parts
+), dict AS (
+  SELECT abbreviation, arg_max(expansion, entry_no) AS expansion FROM entries GROUP BY abbreviation
+), m AS (
+  SELECT map_from_entries(list({'key': abbreviation, 'value': expansion})) AS m FROM dict
 )
 """
+_DICTIONARY = "WITH " + _DICTIONARY_CTES
+_LINES_AND_DICTIONARY = "WITH " + _LINES_CTES + ", " + _DICTIONARY_CTES
+
+
+def _norm(x: str) -> str:
+    """Lowercase, then strip the 29 whitespace code points."""
+    return f"trim(lower({x}), " + _WS + ")"
+
+
+def _expand(x: str) -> str:
+    """Replace whole space-separated tokens found in map ``m``."""
+    return f"array_to_string(list_transform(string_split({x}, ' '), lambda w: coalesce(map_extract_value(m, w), w)), ' ')"
+
+
+def _grams(x: str) -> str:
+    return f"(CASE WHEN length({x}) < 3 THEN [] ELSE list_transform(range(1, length({x}) - 1), lambda i: substring({x}, i, 3)) END)"
+
+
+def _dice(a: str, b: str) -> str:
+    """Multiset trigram Dice of two non-null string columns."""
+    ga, gb = _grams(a), _grams(b)
+    total = f"(greatest(length({a}) - 2, 0) + greatest(length({b}) - 2, 0))"
+    shared = (
+        f"coalesce(list_sum(list_transform(list_distinct({ga}), lambda x: least("
+        f"len(list_filter({ga}, lambda y: y = x)), len(list_filter({gb}, lambda y: y = x))))), 0)"
+    )
+    return f"(CASE WHEN {a} = {b} THEN 1.0 WHEN {total} = 0 THEN 0.0 ELSE 2.0 * {shared} / {total} END)"
+
 
 LOAD_ABBREVIATIONS_SQL = _DICTIONARY + """
-SELECT abbreviation, arg_max(expansion, entry_no) AS expansion FROM entries GROUP BY abbreviation
+SELECT abbreviation, expansion FROM dict
 """
 
 DICTIONARY_CONFLICTS_SQL = _DICTIONARY + """
@@ -251,3 +284,63 @@ APPROX_TOP_CITIES_SQL = _LINES + """
 n AS (SELECT source_city, count(*) AS pairs FROM c GROUP BY source_city)
 SELECT source_city, pairs FROM n WHERE pairs >= 0.01 * (SELECT count(*) FROM c)
 """
+
+EXPAND_ABBREVIATIONS_SQL = _DICTIONARY + """
+SELECT pair_id, """ + _expand("source_address") + """ AS source_address,
+       """ + _expand("target_address") + """ AS target_address
+FROM candidate_pairs, m
+"""
+
+CLEAN_TEXT_SQL = _DICTIONARY + """
+SELECT pair_id, """ + _expand(_norm("source_address")) + """ AS with_dictionary,
+       """ + _norm("source_address") + """ AS without_dictionary
+FROM candidate_pairs, m
+"""
+
+CLEAN_RECORDS_SQL = _LINES_AND_DICTIONARY + """
+SELECT file_id, line_no,
+  """ + _expand(_norm("f[1]")) + """ AS source_address, """ + _norm("f[2]") + """ AS source_city,
+  """ + _expand(_norm("f[3]")) + """ AS target_address, """ + _norm("f[4]") + """ AS target_city
+FROM tagged, m WHERE status = 'record'
+"""
+
+ABBREVIATION_USAGE_SQL = _LINES_AND_DICTIONARY + """
+, rec AS (SELECT row_number() OVER () AS rid, f FROM tagged WHERE status = 'record'),
+tok AS (SELECT rid, unnest(list_concat(string_split(""" + _norm("f[1]") + """, ' '),
+                                       string_split(""" + _norm("f[3]") + """, ' '))) AS t FROM rec)
+SELECT d.abbreviation, d.expansion, count(tok.t) AS replacements, count(DISTINCT tok.rid) AS lines
+FROM dict d LEFT JOIN tok ON tok.t = d.abbreviation
+GROUP BY d.abbreviation, d.expansion
+"""
+
+TOKEN_FREQUENCIES_SQL = _LINES_AND_DICTIONARY + """
+, rec AS (SELECT row_number() OVER () AS rid, """ + _expand(_norm("f[1]")) + """ AS sa,
+                 """ + _expand(_norm("f[3]")) + """ AS ta FROM tagged, m WHERE status = 'record'),
+tok AS (SELECT rid, unnest(list_concat(string_split(sa, ' '), string_split(ta, ' '))) AS t FROM rec),
+c AS (SELECT t AS token, count(*) AS occurrences, count(DISTINCT rid) AS lines FROM tok WHERE t <> '' GROUP BY t),
+r AS (SELECT *, row_number() OVER (ORDER BY occurrences DESC, token) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, token, occurrences, lines,
+       token IN (SELECT expansion FROM dict) AS in_dictionary
+FROM r WHERE rank <= 1000
+"""
+
+DUPLICATE_PAIR_COUNTS_SQL = _LINES_AND_DICTIONARY + """
+, c AS (SELECT DISTINCT file_id, line_no,
+          """ + _expand(_norm("f[1]")) + """ AS source_address, """ + _norm("f[2]") + """ AS source_city,
+          """ + _expand(_norm("f[3]")) + """ AS target_address, """ + _norm("f[4]") + """ AS target_city
+        FROM tagged, m WHERE status = 'record')
+SELECT source_address, source_city, target_address, target_city,
+       count(*) AS occurrences, count(DISTINCT file_id) AS files
+FROM c GROUP BY ALL HAVING count(*) > 1
+"""
+
+DICTIONARY_IMPACT_SQL = _LINES_AND_DICTIONARY + """
+, rec AS (SELECT file_id, """ + _norm("f[1]") + """ AS sa0, """ + _norm("f[3]") + """ AS ta0
+          FROM tagged WHERE status = 'record'),
+cleaned AS (SELECT file_id, sa0, ta0, """ + _expand("sa0") + """ AS sa, """ + _expand("ta0") + """ AS ta FROM rec, m),
+both_scores AS (SELECT file_id, """ + _dice("sa", "ta") + """ AS w, """ + _dice("sa0", "ta0") + """ AS wo FROM cleaned)
+SELECT l.feed, count(*) AS pairs, count(*) FILTER (WHERE w <> wo) AS changed,
+       avg(w) AS mean_with, avg(wo) AS mean_without, avg(w) - avg(wo) AS mean_gain
+FROM both_scores LEFT JOIN landed_files l USING (file_id)
+GROUP BY l.feed
+"""
