@@ -22,18 +22,30 @@ from pairprep.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def trigram_dice(a: str | None, b: str | None) -> float | None:
+def _trigram_counts(text: str) -> Counter:
+    return Counter(text[i : i + 3] for i in range(len(text) - 2))
+
+
+def trigram_dice(a: str | None, b: str | None, memo: dict | None = None) -> float | None:
     """Sorensen-Dice over multisets of overlapping 3-code-point substrings.
 
     Equal strings score 1.0 (two empty ones too); with no trigram on either
     side the score is 0.0; otherwise ``2 * sum(min(A[g], B[g])) / (|A| + |B|)``.
+    ``memo`` may hold trigram counts of strings seen before (same batch).
     """
     if a is None or b is None:
         return None
     if a == b:
         return 1.0
-    grams_a = Counter(a[i : i + 3] for i in range(len(a) - 2))
-    grams_b = Counter(b[i : i + 3] for i in range(len(b) - 2))
+    if memo is None:
+        grams_a, grams_b = _trigram_counts(a), _trigram_counts(b)
+    else:
+        grams_a = memo.get(a)
+        if grams_a is None:
+            grams_a = memo[a] = _trigram_counts(a)
+        grams_b = memo.get(b)
+        if grams_b is None:
+            grams_b = memo[b] = _trigram_counts(b)
     total = max(len(a) - 2, 0) + max(len(b) - 2, 0)
     if total == 0:
         return 0.0
@@ -98,7 +110,8 @@ def jaro_winkler(a: str | None, b: str | None) -> float | None:
 
 @F.pandas_udf(T.DoubleType())
 def _dice_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([trigram_dice(x, y) for x, y in zip(a, b)], dtype="float64")
+    memo: dict = {}
+    return pd.Series([trigram_dice(x, y, memo) for x, y in zip(a, b)], dtype="float64")
 
 
 @F.pandas_udf(T.DoubleType())

@@ -13,3 +13,20 @@ def rebalance_lines(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n)
+
+
+def spread_for_python(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Make sure a Python-heavy step runs on at least ``minimum`` tasks.
+
+    A large input is read in many splits and is returned unchanged. A small
+    file with a single row group is read by one task; its rows are then
+    spread round-robin so that every core scores a share. The default
+    minimum is the cluster's parallelism. Streaming frames are returned
+    unchanged (their micro-batches are spread where they are scored).
+    """
+    if df.isStreaming:
+        return df
+    n = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)

@@ -12,6 +12,7 @@ from pairprep.functions.dictionary import split_tokens
 from pairprep.functions.similarity import trigram_dice_similarity
 from pairprep.functions.text import normalize_text as normalized
 from pairprep.operators import cleaning
+from pairprep.operators.partitioning import spread_for_python
 from pairprep.plans import common
 from pairprep.sources.dictionary import parse_entries
 from pairprep.sources.tables import read_table
@@ -158,7 +159,7 @@ def dictionary_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
         normalized(F.col("source_address")).alias("sa_plain"),
         normalized(F.col("target_address")).alias("ta_plain"),
     )
-    recs = recs.withColumns({"sa": F.col("sa_plain"), "ta": F.col("ta_plain")})
+    recs = spread_for_python(recs.withColumns({"sa": F.col("sa_plain"), "ta": F.col("ta_plain")}))
     recs = cleaning.expand_abbreviations(recs, ["sa", "ta"], lookup)
     scored = recs.select(
         "file_id",

@@ -9,6 +9,7 @@ from pairprep import config
 from pairprep.operators.cleaning import clean_records
 from pairprep.operators.features import add_similarities
 from pairprep.operators.parsing import parse_records, tag_lines
+from pairprep.operators.partitioning import spread_for_python
 from pairprep.sources.dictionary import dictionary_mapping, load_abbreviations
 from pairprep.sources.tables import read_table
 
@@ -47,8 +48,12 @@ def tagged(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """clean_records over the valid lines of the folder."""
-    return clean_records(records(spark, folder), dictionary_for_plan(spark, folder))
+    """clean_records over the valid lines of the folder.
+
+    Token expansion is an interpreted array function, so records read by
+    too few tasks are spread over the cluster first.
+    """
+    return clean_records(spread_for_python(records(spark, folder)), dictionary_for_plan(spark, folder))
 
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pairprep import config, schemas
 from pairprep.operators.cleaning import clean_records
 from pairprep.operators.features import add_similarities
 from pairprep.operators.parsing import extract
-from pairprep.operators.partitioning import rebalance_lines
+from pairprep.operators.partitioning import rebalance_lines, spread_for_python
 from pairprep.plans import common
 from pairprep.sources.dictionary import dictionary_mapping
 from pairprep.sources.sinks import create_table, overwrite_table
@@ -42,8 +42,7 @@ def feature_rows(
     columns, the four cleaned fields and both scores (records), ``error`` and
     ``line`` (errors). Counters fill in after the first action over ``rows``.
     """
-    if rebalance:
-        lines = rebalance_lines(lines, rebalance)
+    lines = rebalance_lines(lines, rebalance) if rebalance else spread_for_python(lines)
     tagged, observation = extract(lines.select(*keep, "line"))
     if dictionary is not None and not isinstance(dictionary, Mapping):
         small = dictionary_mapping(dictionary)

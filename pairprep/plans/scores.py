@@ -9,6 +9,7 @@ from pairprep import config
 from pairprep.functions.similarity import jaro_winkler_similarity, trigram_dice_similarity
 from pairprep.functions.text import normalize_text as normalized
 from pairprep.operators import features
+from pairprep.operators.partitioning import spread_for_python
 from pairprep.operators.ranking import global_row_number
 from pairprep.plans import common
 from pairprep.plans.cleaning import candidate_pairs
@@ -20,7 +21,7 @@ QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def address_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigram Dice of the submitted addresses, as given."""
-    pairs = candidate_pairs(spark, tables_dir)
+    pairs = spread_for_python(candidate_pairs(spark, tables_dir))
     return pairs.select(
         "pair_id", trigram_dice_similarity("source_address", "target_address").alias("address_similarity")
     )
@@ -28,7 +29,7 @@ def address_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jaro-Winkler of the submitted cities, as given."""
-    pairs = candidate_pairs(spark, tables_dir)
+    pairs = spread_for_python(candidate_pairs(spark, tables_dir))
     return pairs.select("pair_id", jaro_winkler_similarity("source_city", "target_city").alias("city_similarity"))
 
 
