@@ -89,7 +89,8 @@ def run_feature_job(
     return counters
 
 
-def _fresh_tables(spark: SparkSession, folder: str) -> tuple[str, str]:
+def fresh_tables(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Empty results and errors tables with their data under ``folder``."""
     results = unique_table_name("results")
     errors = unique_table_name("errors")
     create_table(spark, results, schemas.RESULTS_SCHEMA, f"{folder}/results")
@@ -100,7 +101,7 @@ def _fresh_tables(spark: SparkSession, folder: str) -> tuple[str, str]:
 def run_into_fresh_tables(spark: SparkSession, tables_dir: str):
     """Set up empty results and errors tables and run the job into them."""
     folder = new_folder(spark, "feature-job")
-    results, errors = _fresh_tables(spark, folder)
+    results, errors = fresh_tables(spark, folder)
     counters = run_feature_job(
         spark,
         common.pair_lines(spark, tables_dir),
