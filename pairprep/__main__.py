@@ -27,13 +27,22 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
     parser.add_argument("--dictionary", required=True, help="key=value abbreviation file")
     parser.add_argument("--results-table", required=True)
     parser.add_argument("--errors-table", required=True)
-    parser.add_argument("--rebalance", type=int, default=None, help="spread lines over N tasks first")
+    parser.add_argument(
+        "--rebalance",
+        type=int,
+        default=None,
+        help="spread lines round-robin over N tasks after the scan (default: the cluster's parallelism)",
+    )
+    parser.add_argument("--no-rebalance", action="store_true", help="score lines in the tasks that read them")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("pairprep-feature-job").getOrCreate()
     lines = scan_lines(spark, args.input_csv, with_file_id=False)
     dictionary = load_abbreviations(read_dictionary_file(spark, args.dictionary))
+    # A gzip file is read by a single task, so by default lines are spread
+    # before the Python scoring, as one large file would otherwise dominate.
+    rebalance = None if args.no_rebalance else (args.rebalance or spark.sparkContext.defaultParallelism)
     counters = run_feature_job(
-        spark, lines, dictionary, args.results_table, args.errors_table, rebalance=args.rebalance
+        spark, lines, dictionary, args.results_table, args.errors_table, rebalance=rebalance
     )
     print(json.dumps(counters))
     return counters
