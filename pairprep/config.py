@@ -22,7 +22,7 @@ WHITESPACE = (
 
 # Reasons given to rejected lines, by number of fields. They are the
 # messages of a four-field record constructor called with the wrong number
-# of values, and are part of the errors table's contract.
+# of values, and are part of the errors table's format.
 ERROR_ONE_FIELD = (
     "__new__() missing 3 required positional arguments: "
     "'source_city', 'target_address', and 'target_city'"

@@ -115,7 +115,7 @@ def test_drop_trailing_cr(spark):
     assert [r.x for r in df.select(drop_trailing_cr("v").alias("x")).collect()] == ["a", "a\r", "a\rb", "", ""]
 
 
-def test_expand_tokens_reference_case(spark):
+def test_expand_tokens_basic_case(spark):
     mapping = {"str": "street", "str.": "street", "rd": "road"}
     df = spark.createDataFrame([("Main str. 8",), ("rd, rd  Rd",), ("str\tstr",), (None,)], "v string")
     got = [r.x for r in df.select(expand_tokens(F.col("v"), mapping).alias("x")).collect()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pairprep.operators import clean_records, drop_header, extract, parse_records, reject_records, tag_lines
 from pairprep.operators.quality import parse_counters
 from pairprep.sources.dictionary import load_abbreviations
-from reference_model import HEADER, clean, load_dictionary, parse, reason
+from plain_model import HEADER, clean, load_dictionary, parse, reason
 
 EDGE_LINES = [
     HEADER,
@@ -33,7 +33,7 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_no bigint, line string")
 
 
-def test_reference_parse_case(spark):
+def test_single_line_parse_case(spark):
     df = lines_df(spark, ["street1;city1;street2;city2", "street1;city1;street2"])
     recs = parse_records(df).select("source_address", "source_city", "target_address", "target_city").collect()
     assert [tuple(r) for r in recs] == [("street1", "city1", "street2", "city2")]

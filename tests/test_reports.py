@@ -7,7 +7,7 @@ import pytest
 
 from pairprep.functions.similarity import jaro_winkler, trigram_dice
 from pairprep.plans import cleaning, entities, labels, lines, loads, scores
-from reference_model import clean, load_dictionary, parse
+from plain_model import clean, load_dictionary, parse
 from small_tables import make_tables
 
 
