@@ -295,6 +295,23 @@ def test_entities_match_brute_force(spark, small):
                     near.add((c, addrs[i], addrs[j], s))
     got_n = {(r.city, r.address_a, r.address_b, r.similarity) for r in entities.address_near_duplicates(spark, folder).collect()}
     assert got_n == near
+    variant_parent = {n: n for n in nodes}
+
+    def root(x):
+        while variant_parent[x] != x:
+            x = variant_parent[x]
+        return x
+
+    for c, a, b, _ in near:
+        x, y = root((c, a)), root((c, b))
+        if x != y:
+            variant_parent[max(x, y)] = min(x, y)
+    groups = collections.defaultdict(list)
+    for n in nodes:
+        groups[root(n)].append(n)
+    expected_v = {n: (min(g)[1], len(g)) for g in groups.values() for n in g}
+    got_v = {(r.city, r.address): (r.cluster_address, r.cluster_size) for r in entities.near_duplicate_clusters(spark, folder).collect()}
+    assert got_v == expected_v
 
 
 def test_loads_equal_feature_rows(spark, small):
