@@ -285,6 +285,18 @@ def test_entities_match_brute_force(spark, small):
     expected = {n: (min(m), len(m)) for m in comp.values() for n in m}
     got = {(r.city, r.address): ((r.cluster_city, r.cluster_address), r.cluster_size) for r in entities.match_clusters(spark, folder).collect()}
     assert got == expected
+    occurrences = collections.Counter()
+    for r in rows:
+        occurrences[(r[3], r[2])] += 1
+        occurrences[(r[5], r[4])] += 1
+    expected_r = set()
+    for members in comp.values():
+        if len(members) < 2:
+            continue
+        best = min(members, key=lambda n: (-occurrences[n], n))
+        expected_r.add((*min(members), *best, len(members), sum(occurrences[n] for n in members)))
+    got_r = {tuple(r) for r in entities.cluster_representatives(spark, folder).collect()}
+    assert got_r == expected_r
     near = set()
     for c in {n[0] for n in nodes}:
         addrs = sorted(a for cc, a in nodes if cc == c)
