@@ -70,3 +70,51 @@ def test_stream_counters_and_dedup(spark, sf0001, scratch):
     deduped = spark.read.parquet(f"{dedup}/rows")
     assert deduped.count() == all_rows.dropDuplicates(["file_id", "line_no"]).count()
     assert deduped.exceptAll(all_rows.distinct()).count() == 0
+
+
+def _stop_after_first_batch(query):
+    while query.lastProgress is None:
+        query.awaitTermination(0.2)
+    query.stop()
+
+
+def test_hourly_counts_and_dedup_survive_restart(spark, sf0001, scratch):
+    source = f"{scratch}/source"
+    lines = split_into_files(spark, sf0001, source)
+    lines.limit(40).write.mode("append").parquet(source)  # a replayed chunk
+    all_rows = spark.read.parquet(source)
+
+    hourly = f"{scratch}/hourly"
+    first = (
+        jobs.hourly_line_counts(jobs.read_line_stream(spark, source, max_files_per_trigger=1))
+        .writeStream.outputMode("complete")
+        .foreachBatch(jobs._rewrite_table(f"{hourly}/table"))
+        .option("checkpointLocation", f"{hourly}/checkpoint")
+        .start()
+    )
+    _stop_after_first_batch(first)
+    jobs.run_complete_aggregate(
+        jobs.hourly_line_counts(jobs.read_line_stream(spark, source, max_files_per_trigger=2)), hourly
+    )
+    got = {r.window_start: r.lines for r in spark.read.parquet(f"{hourly}/table").collect()}
+    expected = {
+        r.w: r.n
+        for r in all_rows.groupBy(F.window("read_at", "1 hour").start.alias("w")).agg(F.count("*").alias("n")).collect()
+    }
+    assert got == expected
+
+    dedup = f"{scratch}/dedup"
+
+    def writer(max_files):
+        return (
+            jobs.dedup_lines(jobs.read_line_stream(spark, source, max_files_per_trigger=max_files))
+            .writeStream.format("parquet")
+            .option("path", f"{dedup}/rows")
+            .option("checkpointLocation", f"{dedup}/checkpoint")
+        )
+
+    _stop_after_first_batch(writer(1).start())
+    jobs.run_until_caught_up(writer(2))
+    deduped = spark.read.parquet(f"{dedup}/rows")
+    assert deduped.count() == all_rows.dropDuplicates(["file_id", "line_no"]).count()
+    assert deduped.groupBy("file_id", "line_no").count().where("count > 1").count() == 0
