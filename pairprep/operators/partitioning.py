@@ -15,16 +15,26 @@ def rebalance_lines(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(n)
 
 
+def _has_exchange(df: DataFrame) -> bool:
+    """Whether the planned physical plan holds a shuffle or broadcast (nothing runs)."""
+    try:
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    except Exception:  # plan not inspectable: treat as already distributed
+        return True
+
+
 def spread_for_python(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """Make sure a Python-heavy step runs on at least ``minimum`` tasks.
 
-    A large input is read in many splits and is returned unchanged. A small
-    file with a single row group is read by one task; its rows are then
-    spread round-robin so that every core scores a share. The default
-    minimum is the cluster's parallelism. Streaming frames are returned
-    unchanged (their micro-batches are spread where they are scored).
+    Only frames read straight from files are considered: a large input is
+    read in many splits and is returned unchanged, while a small file with a
+    single row group is read by one task, so its rows are spread
+    round-robin and every core scores a share. A frame that already went
+    through a shuffle is returned unchanged (counting its partitions would
+    run the shuffle), as are streaming frames. The default minimum is the
+    cluster's parallelism.
     """
-    if df.isStreaming:
+    if df.isStreaming or _has_exchange(df):
         return df
     n = minimum or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= n:
