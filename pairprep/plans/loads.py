@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pairprep import config
 from pairprep.plans import common
 from pairprep.plans.feature_job import RESULT_COLUMNS, feature_rows
-from pairprep.workspace import new_folder
+from pairprep.workspace import ensure_checkpoint_dir, new_folder
 
 KEY = ["file_id", "line_no"]
 LOG_SCHEMA = T.StructType([T.StructField("run", T.StringType()), T.StructField("file_id", T.LongType())])
@@ -63,6 +63,7 @@ def load_run(
 
     Returns the number of files this run committed (0 when nothing new).
     """
+    ensure_checkpoint_dir(spark)
     new_files = file_ids.select("file_id").distinct().join(loaded_files(spark, root), "file_id", "left_anti")
     new_files = new_files.select("file_id").checkpoint()
     count = new_files.count()
@@ -95,9 +96,6 @@ def incremental_feature_load(
     spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 7, 1)
 ) -> DataFrame:
     """Two landing periods loaded in turn, the second run started twice."""
-    from pairprep.workspace import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     root = new_folder(spark, "incremental-load")
     lines = common.pair_lines(spark, tables_dir).select("file_id", "line_no", "line")
     manifest = common.landed_files(spark, tables_dir)
