@@ -45,9 +45,14 @@ def test_similarity_join_equals_all_pairs(spark):
     for _ in range(400):
         city = rnd.choice(["a", "b", "hot", "hot", "hot"])
         items.add((city, " ".join(rnd.choice(words) for _ in range(rnd.randint(1, 5)))))
+    for _ in range(40):  # long strings, so some prefixes run past the tracked part
+        city = rnd.choice(["a", "hot"])
+        items.add((city, " ".join(rnd.choice(words) for _ in range(rnd.randint(12, 20)))))
     df = spark.createDataFrame(sorted(items), "city string, address string")
-    for threshold in (0.5, 0.8, 0.95):
-        got = {tuple(r) for r in similar_pairs(df, "city", "address", threshold).collect()}
+    for threshold, tracked in ((0.5, 32), (0.8, 32), (0.95, 32), (0.8, 2), (0.5, 1)):
+        rows = similar_pairs(df, "city", "address", threshold, tracked_prefix=tracked).collect()
+        got = {tuple(r) for r in rows}
+        assert len(rows) == len(got), "a pair was emitted twice"
         expected = set()
         for c in {i[0] for i in items}:
             addrs = sorted(a for cc, a in items if cc == c)
