@@ -6,8 +6,10 @@ directions (a join and a min-aggregation, both partial per task), then every
 vertex takes the label of its label, which roughly halves the remaining
 distance to the component's smallest id. Each round's labels are
 checkpointed to the shared folder, so lineage stays short and a lost
-executor costs only the current round. The loop ends when a round changes
-no label; then every vertex holds the smallest id of its component.
+executor costs only the current round. Labels only ever decrease, so a
+round changed nothing exactly when the sum of all labels (an exact
+decimal) did not move; the loop then ends, and every vertex holds the
+smallest id of its component.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .checkpoint()
     )
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         offered = both_ways.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
@@ -43,13 +46,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = spread.join(parents, "label", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
         labels = jumped
-        if changed == 0:
+        new_total = _label_sum(labels)
+        if new_total == total:
             return labels.withColumnRenamed("label", "component")
+        total = new_total
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
