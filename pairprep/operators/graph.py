@@ -1,15 +1,16 @@
 """Connected components of a graph held as DataFrames of long ids.
 
-Min-label propagation with pointer jumping. Every vertex starts labelled
-with its own id; each round, labels flow across every edge in both
-directions (a join and a min-aggregation, both partial per task), then every
-vertex takes the label of its label, which roughly halves the remaining
-distance to the component's smallest id. Each round's labels are
+Every vertex starts labelled with its own id. In each round, every edge
+offers the smaller of its two ends' labels to both ends and also to the
+vertices that those labels name, so whole labelled groups merge at once;
+then every vertex takes the label of its label. The rounds therefore grow
+with the logarithm of the longest chain, not with its length. Offers are
+combined per task before they are shuffled. Each round's labels are
 checkpointed to the shared folder, so lineage stays short and a lost
 executor costs only the current round. Labels only ever decrease, so a
-round changed nothing exactly when the sum of all labels (an exact
-decimal) did not move; the loop then ends, and every vertex holds the
-smallest id of its component.
+round changed nothing exactly when the sum of all labels (an exact decimal)
+did not move; the loop then ends, and every vertex holds the smallest id of
+its component.
 """
 
 from __future__ import annotations
@@ -20,38 +21,40 @@ from pyspark.sql import functions as F
 from pairprep.workspace import ensure_checkpoint_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest vertex id reachable from each vertex.
 
     ``vertices`` holds column ``id``; ``edges`` holds ``src`` and ``dst``
-    (direction is ignored). Fails, rather than return a partial answer, if
-    the labels have not settled after ``max_rounds`` rounds.
+    (direction is ignored). Ends of edges count as vertices.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    both_ways = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        offered = both_ways.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    links = edges.select(low.alias("src"), high.alias("dst")).where("src < dst").distinct().checkpoint()
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id"))
+    labels = vertices.select("id").unionByName(ends).distinct().withColumn("label", F.col("id")).checkpoint()
+    total, settled = _label_sum(labels), None
+    while total != settled:
+        labels = _next_labels(labels, links).checkpoint()
+        total, settled = _label_sum(labels), total
+    return labels.withColumnRenamed("label", "component")
+
+
+def _next_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """One round: offers along every link, then the label of each label."""
+    of_src = labels.select(F.col("id").alias("src"), F.col("label").alias("src_label"))
+    of_dst = labels.select(F.col("id").alias("dst"), F.col("label").alias("dst_label"))
+    offers = (
+        links.join(of_src, "src")
+        .join(of_dst, "dst")
+        .where("src_label != dst_label")
+        .select(
+            F.explode(F.array("src", "dst", "src_label", "dst_label")).alias("id"),
+            F.least("src_label", "dst_label").alias("label"),
         )
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parents = spread.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parents, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        labels = jumped
-        new_total = _label_sum(labels)
-        if new_total == total:
-            return labels.withColumnRenamed("label", "component")
-        total = new_total
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    )
+    nearer = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
+    of_label = nearer.select(F.col("id").alias("label"), F.col("label").alias("next"))
+    return nearer.join(of_label, "label").select("id", F.col("next").alias("label"))
 
 
 def _label_sum(labels: DataFrame):
