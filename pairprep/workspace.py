@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
+    """The session's shared checkpoint folder, or else one in its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "pairprep stages intermediate files there"
-        )
+    if not root:  # the warehouse is shared too, and always set
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staged"
     return root.rstrip("/")
 
 
