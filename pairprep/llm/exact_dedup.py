@@ -23,6 +23,8 @@ from pairprep.workspace import staged
 
 #: Words of 64 bits in the Bloom filter: 2^20 words, 16 bytes a row when broadcast.
 FILTER_WORDS = 1 << 20
+#: Parts into which every group of copies is dealt when its rows learn which one stays.
+SALTS = 16
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -74,7 +76,9 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     shared = tested.where("_possible")
     order = F.struct(-F.col("_chars"), F.col("_id").isNull(), F.col("_id"))
     groups = shared.groupBy("_digest").agg(F.min_by("_id", order).alias("_keep"), F.count(F.lit(1)).alias("_size"))
-    marked = alone.unionByName(shared.join(groups, "_digest").select("_id", "_digest", "_keep", "_size"))
+    salted = shared.withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(SALTS)))
+    everywhere = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    marked = alone.unionByName(salted.join(everywhere, ["_digest", "_salt"]).select("_id", "_digest", "_keep", "_size"))
     return marked.select(
         F.col("_id").alias(id_column),
         F.col("_keep").alias("keep_id"),

@@ -55,7 +55,7 @@ def pack_documents(
     partial = pieces.where(F.col("length") < capacity)
     groups = max(1, round(partial.count() / GROUP_PIECES))
 
-    def pack_group(key, group: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = place(group["length"].to_numpy(), capacity)
         return group.drop(columns="_group").assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
 

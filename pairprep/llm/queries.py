@@ -15,6 +15,7 @@ from pairprep.llm import byte_bpe, quality
 from pairprep.llm.exact_dedup import mark_copies
 from pairprep.llm.near_dedup import near_copies
 from pairprep.llm.packing import pack_documents
+from pairprep.llm.repeats import cut_repeats
 from pairprep.llm.word_tokens import count_tokens
 from pairprep.operators.partitioning import spread_for_python
 from pairprep.sources.tables import read_table
@@ -72,3 +73,9 @@ def quality_scores(spark: SparkSession, tables_dir: str, least: float = 0.3) ->
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies (0.75 of the five-word shingles in common)."""
     return near_copies(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    docs = documents(spark, tables_dir).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    return cut_repeats(docs).select("row.*", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
