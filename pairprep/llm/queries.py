@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep.llm import byte_bpe, quality
+from pairprep.llm.class_model import fit_class_model, score_texts
 from pairprep.llm.exact_dedup import mark_copies
 from pairprep.llm.near_dedup import near_copies
 from pairprep.llm.packing import pack_documents
@@ -79,3 +80,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold."""
     docs = documents(spark, tables_dir).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     return cut_repeats(docs).select("row.*", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a class model trained on nine in ten of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = documents(spark, tables_dir)
+    model = fit_class_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
+    )
