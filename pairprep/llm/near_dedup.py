@@ -154,7 +154,7 @@ def candidates(nodes: DataFrame) -> DataFrame:
 def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """The pairs with ``column`` of both ends, as ``<column>_a`` and ``<column>_b``."""
     for end in "ab":
-        pairs = pairs.join(values.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+        pairs = pairs.join(values.hint("merge").select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
     return pairs
 
 
@@ -175,21 +175,24 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     alike = _joined(candidates(nodes), nodes, "signature").withColumn("agreement", F.arrow_udf(_agreement, "double")("signature_a", "signature_b"))
     pairs = staged(alike.where(F.col("agreement") >= PLAUSIBLE).select("a", "b", "agreement"), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(docs[id_column].alias("id"), content.alias("text")).join(ends, "id", "left_semi")
+    texts = docs.select(docs[id_column].alias("id"), content.alias("text")).join(ends.hint("merge"), "id", "left_semi")
     texts = staged(texts.dropDuplicates(["id"]), "compared")
 
     def confirmed(chosen: DataFrame) -> DataFrame:
-        both = _joined(chosen.select("a", "b"), texts, "text")
-        return staged(both.where(F.arrow_udf(_linked, "boolean")("text_a", "text_b")).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
+        both = _joined(chosen, texts, "text")
+        return staged(both.where(F.arrow_udf(_linked, "boolean")("text_a", "text_b")).select("src", "dst"), "links")
 
     # The likeliest partner of each document first, then whatever could still join two groups.
     partner = F.struct("agreement", F.struct("a", "b").alias("pair"))
     best = pairs.select(F.explode(F.array("a", "b")).alias("id"), partner.alias("p")).groupBy("id").agg(F.max("p").alias("p"))
-    first = confirmed(best.select("p.pair.*").distinct())
+    likeliest = best.select("p.pair.*").distinct()
+    first = confirmed(likeliest.select("a", "b", F.col("a").alias("src"), F.col("b").alias("dst")))
     groups = connected_components(ends, first)
-    between = _joined(pairs.join(best.select("p.pair.*").distinct(), ["a", "b"], "left_anti"), groups, "component")
-    second = confirmed(between.where("component_a != component_b"))
-    of_node = connected_components(ends, first.unionByName(second))
+    between = _joined(pairs.select("a", "b").join(likeliest, ["a", "b"], "left_anti"), groups, "component")
+    between = between.withColumnsRenamed({"component_a": "src", "component_b": "dst"}).where("src != dst")
+    joined = connected_components(groups.select(F.col("component").alias("id")), confirmed(between))
+    of_group = joined.select(F.col("id").alias("group"), "component")
+    of_node = groups.withColumnRenamed("component", "group").join(of_group, "group").select("id", "component")
     of_set = nodes.join(of_node, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     together = described.join(of_set, "same", "left")
     component = F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))

@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from pairprep.llm.suffixes import suffix_order
 from pairprep.shipping import ship_by_value
 
-#: Bytes of a string that counts as repeated, and of its anchor.
+#: Bytes of a string that counts as repeated, and of its anchor (two words of eight).
 LENGTH, ANCHOR = 50, 16
 #: Bytes of an anchor's surroundings on its left, and with the anchor on its right.
 LEFT, RIGHT = LENGTH - ANCHOR, LENGTH
@@ -83,8 +83,12 @@ class Block:
 def _piece_hashes(text: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``ANCHOR`` bytes from each position on."""
     words = np.lib.stride_tricks.sliding_window_view(text, 8).view("<u8")[:, 0] if len(text) >= 8 else np.empty(0, np.uint64)
-    mixed = words[: len(text) - ANCHOR + 1] * np.uint64(MULTIPLIER)
-    mixed = ((mixed ^ (mixed >> np.uint64(32))) + words[ANCHOR - 8 :]) * np.uint64(MULTIPLIER)
+    return _anchor_hash(words[: len(text) - ANCHOR + 1], words[ANCHOR - 8 :])
+
+
+def _anchor_hash(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    mixed = head * np.uint64(MULTIPLIER)
+    mixed = ((mixed ^ (mixed >> np.uint64(32))) + tail) * np.uint64(MULTIPLIER)
     return mixed ^ (mixed >> np.uint64(32))
 
 
@@ -105,11 +109,22 @@ def _several(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _packed(keys: np.ndarray, rows: np.ndarray) -> list[tuple[int, bytes]]:
-    """The rows of each key, as bytes."""
+    """The rows of each key as bytes, one field after another, which compresses best."""
     order = np.argsort(keys, kind="stable")
     keys, rows = keys[order], rows[order]
     starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    return [(int(keys[a]), rows[a:b].tobytes()) for a, b in zip(starts, np.append(starts[1:], len(keys)))]
+    fields = [rows[name] for name in rows.dtype.names] if rows.dtype.names else [rows]
+    return [(int(keys[a]), b"".join(f[a:b].tobytes() for f in fields)) for a, b in zip(starts, np.append(starts[1:], len(keys)))]
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The rows of ``SURROUNDED`` that :func:`_packed` made bytes of."""
+    rows, at = np.empty(len(data) // SURROUNDED.itemsize, SURROUNDED), 0
+    for name in SURROUNDED.names:
+        field = SURROUNDED[name]
+        rows[name] = np.frombuffer(data, field.base, len(rows) * (field.itemsize // field.base.itemsize), at).reshape(rows[name].shape)
+        at += len(rows) * field.itemsize
+    return rows
 
 
 def _table(schema: list[tuple[str, pa.DataType]], columns: list) -> pa.Table:
@@ -118,7 +133,7 @@ def _table(schema: list[tuple[str, pa.DataType]], columns: list) -> pa.Table:
 
 SENT = [("_bucket", pa.int64()), ("_block", pa.int64()), ("_data", pa.binary())]
 SENT_DDL = "_bucket long, _block long, _data binary"
-SURROUNDED = np.dtype([("anchor", "<u8"), ("id", "<i8"), ("place", "<i8"), ("least", "u1"), ("most", "u1"), ("text", "u1", (LEFT + RIGHT,))])
+SURROUNDED = np.dtype([("id", "<i8"), ("place", "<i8"), ("least", "u1"), ("most", "u1"), ("text", "u1", (LEFT + RIGHT,))])
 SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
 
 
@@ -151,7 +166,7 @@ def _send_surroundings(buckets: int):
         chosen = np.flatnonzero(np.isin(anchor, known))
         anchor, place, first, last, document = (a[chosen] for a in (anchor, place, first, last, document))
         found = np.zeros(len(chosen), SURROUNDED)
-        found["anchor"], found["id"], found["place"] = anchor, block.ids[document], place
+        found["id"], found["place"] = block.ids[document], place
         found["least"], found["most"] = place - last, place - first
         around = place[:, None] + np.arange(-LEFT, RIGHT)
         outside = (around < first[:, None]) | (around >= last[:, None] + LENGTH)
@@ -182,12 +197,13 @@ def _repeated_spans(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """To each block, the spans of its texts that a smaller id holds too."""
     if key[0].as_py() < 0:  # spans that a block has found by itself
         return table.select([name for name, _ in SENT])
-    parts = [np.frombuffer(d, SURROUNDED) for d in table["_data"].to_pylist()]
+    parts = [_unpacked(d) for d in table["_data"].to_pylist()]
     blocks = np.repeat(table["_block"].to_numpy(), [len(p) for p in parts])
     found = np.concatenate(parts)
-    several = np.isin(found["anchor"], _several(found["anchor"], found["id"]))
+    anchor = _anchor_hash(*np.ascontiguousarray(found["text"][:, LEFT : LEFT + ANCHOR]).view("<u8").T)
+    several = np.isin(anchor, _several(anchor, found["id"]))
     found, blocks = found[several], blocks[several]
-    group = np.unique(found["anchor"], return_inverse=True)[1].reshape(-1)
+    group = np.unique(anchor[several], return_inverse=True)[1].reshape(-1)
     right, right_shared = suffix_order(group, np.ascontiguousarray(found["text"][:, LEFT:]))
     left, left_shared = suffix_order(group, np.ascontiguousarray(found["text"][:, :LEFT][:, ::-1]))
     repeated = np.zeros((len(found), LEFT + 2), bool)
