@@ -1,9 +1,14 @@
-"""Whole-token abbreviation expansion with a dictionary inlined in the plan."""
+"""Whole-token abbreviation expansion with a dictionary of bounded size.
+
+The dictionary travels with the function that looks tokens up in it, so the
+time for a token does not depend on the number of keys.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +28,9 @@ def expand_tokens(c: Column, mapping: Mapping[str, str]) -> Column:
     """
     if not mapping:
         return c
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
-    return F.array_join(
-        F.transform(split_tokens(c), lambda t: F.coalesce(F.try_element_at(lookup, t), t)),
-        " ",
-    )
+    known = dict(mapping)
+
+    def expand(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: None if text is None else " ".join([known.get(t, t) for t in text.split(" ")]))
+
+    return F.pandas_udf(expand, "string")(c)

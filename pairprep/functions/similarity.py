@@ -6,6 +6,10 @@ UDF. Expressed with Spark's higher-order array functions instead, Dice was
 about a hundred times slower on real data: those functions are interpreted,
 and the multiset count they need is quadratic in the length of the long
 addresses that occur now and then, whereas the functions below are linear.
+
+The columns are marked as not deterministic although they are: otherwise a
+filter on a score is moved below the step that computes it, and every pair is
+scored twice.
 """
 
 from __future__ import annotations
@@ -121,9 +125,9 @@ def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def trigram_dice_similarity(a: Column | str, b: Column | str) -> Column:
     """Column of ``trigram_dice(a, b)``; null when either side is null."""
-    return _dice_udf(a, b)
+    return _dice_udf.asNondeterministic()(a, b)
 
 
 def jaro_winkler_similarity(a: Column | str, b: Column | str) -> Column:
     """Column of ``jaro_winkler(a, b)``; null when either side is null."""
-    return _jaro_winkler_udf(a, b)
+    return _jaro_winkler_udf.asNondeterministic()(a, b)

@@ -9,10 +9,11 @@ def rebalance_lines(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin the rows over ``partitions`` tasks; the bag of rows is unchanged.
 
     Round-robin ignores keys, so a file holding a large share of all lines
-    is spread like any other. The default is the cluster's parallelism.
+    is spread like any other. By default there are as many partitions as the
+    input has splits, and at least one for every core.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n)
+    splits = 0 if df.isStreaming or _has_exchange(df) else df.rdd.getNumPartitions()
+    return df.repartition(partitions or max(splits, df.sparkSession.sparkContext.defaultParallelism))
 
 
 def _has_exchange(df: DataFrame) -> bool:

@@ -61,25 +61,17 @@ def scored(spark: SparkSession, folder: str) -> DataFrame:
     return add_similarities(cleaned(spark, folder))
 
 
-# A manifest of up to this many files is broadcast to every task; one row
-# holds a file id, a feed name and a few more manifest columns.
-MAX_BROADCAST_FILES = 2_000_000
-
-
 def with_feed(df: DataFrame, spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     """Attach the feed (and other manifest columns) of each row's file_id.
 
     Rows whose file_id is missing from the manifest keep a null feed. The
     manifest has one row per delivered file, so the left join on its unique
-    key neither loses nor repeats rows. Up to ``MAX_BROADCAST_FILES`` files
-    (counted, not estimated) the manifest is broadcast and the lines are
-    never shuffled, so a file holding a large share of all lines costs
-    nothing extra; beyond that the join shuffles on file_id and adaptive
+    key neither loses nor repeats rows. Spark broadcasts a manifest that is
+    small in bytes; otherwise the join shuffles on file_id and adaptive
     execution splits the partition of a hot file.
     """
     manifest = landed_files(spark, folder).select("file_id", "feed", *extra)
-    small = manifest.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
-    return df.join(F.broadcast(manifest) if small else manifest, "file_id", "left")
+    return df.join(manifest, "file_id", "left")
 
 
 def unpivot_scores(df: DataFrame, *keep: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Loads that keep the results current as files land and are redelivered.
 
 Incremental load: each run processes only files not loaded before. Its
-feature rows and rejected lines are written to ``run=<id>`` folders of the
-results and errors tables (overwritten if the run is repeated), and only
-then are its file_ids appended to the load log, which is the commit. A run
-that stopped before its commit is simply started again: it finds the same
-new files and rewrites its own folders; a run that did commit finds nothing
-new and writes nothing. Readers see committed runs only.
-
-Redelivery upsert: the results table is partitioned by file path, and every
-write replaces only the partitions of the paths it carries (dynamic
-partition overwrite), so a redelivered file replaces the rows of its
-earlier delivery and a rerun rewrites identical rows.
+feature rows and rejected lines are written to folders of their own in the
+results and errors tables, and only then are its file_ids appended to the
+load log together with that folder's name, which is the commit. A run that
+stopped before its commit is simply started again: it finds the same new
+files and writes a new folder; the old one is never read. A run that did
+commit loads only what has landed since, into one more folder.
+
+Redelivery upsert: the results table has one partition for each file path,
+named by a hash of the path. Every write replaces the partitions of the paths
+whose current delivery changed (dynamic partition overwrite). Each delivery
+also leaves one row without a line number that names it, so a delivery
+without any valid line still replaces the one before, and a rerun finds
+nothing to do.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from pyspark.sql import types as T
 from pairprep import config
 from pairprep.plans import common
 from pairprep.plans.feature_job import RESULT_COLUMNS, feature_rows
-from pairprep.workspace import ensure_checkpoint_dir, new_folder
+from pairprep.workspace import ensure_checkpoint_dir, new_folder, unique_table_name
 
 KEY = ["file_id", "line_no"]
-LOG_SCHEMA = T.StructType([T.StructField("run", T.StringType()), T.StructField("file_id", T.LongType())])
+#: Lines of one delivery that a task writes to one file.
+LINES_PER_FILE = 2_000_000
+LOG_SCHEMA = T.StructType().add("run", "string").add("attempt", "string").add("file_id", "long")
 RESULTS_WITH_KEY = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in config.HEADER_FIELDS]
@@ -47,7 +51,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """The load log: (run, file_id) of every committed run."""
+    """The load log: (run, attempt, file_id) of every commit."""
     return _read_or_empty(spark, f"{root}/load_log", LOG_SCHEMA)
 
 
@@ -71,25 +75,26 @@ def load_run(
         return 0
     todo = lines.join(new_files, "file_id", "left_semi")
     rows, _ = feature_rows(todo, dictionary, keep=tuple(KEY))
-    staged = f"{root}/staging/run={run}"
-    rows.write.mode("overwrite").partitionBy("status").parquet(staged)
+    attempt = unique_table_name(f"run{run}")
+    staged = f"{root}/staging/attempt={attempt}"
+    rows.write.partitionBy("status").parquet(staged)
     out = spark.read.schema(rows.schema).parquet(staged)
-    out.where(F.col("status") == config.STATUS_RECORD).select(*KEY, *RESULT_COLUMNS).write.mode("overwrite").parquet(
-        f"{root}/results/run={run}"
+    out.where(F.col("status") == config.STATUS_RECORD).select(*KEY, *RESULT_COLUMNS).write.parquet(
+        f"{root}/results/attempt={attempt}"
     )
-    out.where(F.col("status") == config.STATUS_ERROR).select("error", "line").write.mode("overwrite").parquet(
-        f"{root}/errors/run={run}"
+    out.where(F.col("status") == config.STATUS_ERROR).select("error", "line").write.parquet(
+        f"{root}/errors/attempt={attempt}"
     )
-    new_files.select(F.lit(run).alias("run"), "file_id").write.mode("append").parquet(f"{root}/load_log")
+    new_files.select(F.lit(run).alias("run"), F.lit(attempt).alias("attempt"), "file_id").write.mode("append").parquet(f"{root}/load_log")
     return count
 
 
 def committed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows of ``table`` ('results' or 'errors') from committed runs only."""
-    runs = loaded_files(spark, root).select("run").distinct()
+    """Rows of ``table`` ('results' or 'errors') that a run has committed."""
+    attempts = loaded_files(spark, root).select("attempt").distinct()
     schema = RESULTS_WITH_KEY if table == "results" else ERRORS_ONLY
-    rows = _read_or_empty(spark, f"{root}/{table}", T.StructType(schema.fields + [T.StructField("run", T.StringType())]))
-    return rows.join(runs, "run", "left_semi").drop("run")
+    rows = _read_or_empty(spark, f"{root}/{table}", T.StructType(schema.fields + [T.StructField("attempt", T.StringType())]))
+    return rows.join(attempts, "attempt", "left_semi").drop("attempt")
 
 
 def incremental_feature_load(
@@ -100,7 +105,7 @@ def incremental_feature_load(
     lines = common.pair_lines(spark, tables_dir).select("file_id", "line_no", "line")
     manifest = common.landed_files(spark, tables_dir)
     dictionary = common.dictionary_for_plan(spark, tables_dir)
-    first = manifest.where(F.col("landed_at") < F.lit(cutoff)).select("file_id")
+    first = manifest.where(F.col("landed_at") < F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")).select("file_id")
     load_run(spark, root, "1", lines, dictionary, first)
     everything = lines.select("file_id").distinct().unionByName(manifest.select("file_id"))
     load_run(spark, root, "2", lines, dictionary, everything)
@@ -126,28 +131,31 @@ def upsert_deliveries(
     dictionary,
     file_ids: DataFrame | None = None,
 ) -> None:
-    """Merge deliveries into the path-partitioned results table at ``table_path``.
+    """Merge deliveries into the results table at ``table_path``.
 
     Each path's rows are replaced by those of its current delivery (the
-    latest in the manifest); paths not carried by this write keep their
-    rows. Lines of file_ids missing from the manifest form the partition of
-    the null path. ``file_ids`` limits the write to some deliveries.
+    latest in the manifest), also if that has no valid line; paths whose
+    delivery is in the table already are left alone. A file_id missing from
+    the manifest has a null path and a partition of its own. ``file_ids``
+    limits the write to some deliveries.
     """
-    current = current_deliveries(manifest)
-    known = lines.join(current, "file_id")
-    unknown = lines.join(manifest.select("file_id"), "file_id", "left_anti").withColumn(
-        "path", F.lit(None).cast("string")
-    )
-    todo = known.unionByName(unknown)
+    ensure_checkpoint_dir(spark)
+    unlisted = lines.select("file_id").distinct().join(manifest.select("file_id"), "file_id", "left_anti")
+    wanted = current_deliveries(manifest).unionByName(unlisted.withColumn("path", F.lit(None).cast("string")))
     if file_ids is not None:
-        todo = todo.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
-    rows, _ = feature_rows(todo, dictionary, keep=("path", *KEY))
+        wanted = wanted.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
+    present = _read_or_empty(spark, table_path, UPSERT_SCHEMA).where("line_no is null").select("file_id")
+    changed = wanted.join(present, "file_id", "left_anti").checkpoint()
+    rows, _ = feature_rows(lines.join(changed, "file_id"), dictionary, keep=("path", *KEY))
+    valid = rows.where(F.col("status") == config.STATUS_RECORD).select(*KEY, *RESULT_COLUMNS, "path")
+    partition = F.sha2(F.coalesce(F.concat(F.lit("path "), "path"), F.concat(F.lit("file "), F.col("file_id").cast("string"))), 256)
     (
-        rows.where(F.col("status") == config.STATUS_RECORD)
-        .select(*KEY, *RESULT_COLUMNS, "path")
+        valid.unionByName(changed, allowMissingColumns=True)
+        .withColumn("delivery", partition)
+        .repartition("delivery", F.floor(F.col("line_no") / LINES_PER_FILE))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("path")
+        .partitionBy("delivery")
         .parquet(table_path)
     )
 
@@ -180,5 +188,5 @@ UPSERT_SCHEMA = T.StructType(
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    """The path-partitioned results table, path read back as text."""
-    return spark.read.schema(UPSERT_SCHEMA).parquet(table_path).select("path", *KEY, *RESULT_COLUMNS)
+    """The feature rows of the current deliveries."""
+    return spark.read.schema(UPSERT_SCHEMA).parquet(table_path).where("line_no is not null").select("path", *KEY, *RESULT_COLUMNS)

@@ -37,6 +37,7 @@ PAIR_LINES_SCHEMA = T.StructType(
     ]
 )
 KEY = ["file_id", "line_no"]
+BATCH_BYTES = 64 << 30
 
 # Reference SQL (DuckDB) of what the deduplicating stream ends up holding.
 DISTINCT_LINES_SQL = "SELECT DISTINCT file_id, line_no, line, read_at FROM pair_lines"
@@ -45,25 +46,26 @@ DISTINCT_LINES_SQL = "SELECT DISTINCT file_id, line_no, line, read_at FROM pair_
 def read_line_stream(
     spark: SparkSession,
     folder: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Pair lines arriving as Parquet files in ``folder``.
-
-    ``file_pattern`` restricts the stream to matching file names (a glob),
-    for a folder that also holds other tables.
-    """
+    """Pair lines arriving as Parquet files in ``folder``, at most ``BATCH_BYTES`` a batch."""
     reader = spark.readStream.schema(PAIR_LINES_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``pair_lines`` table of a folder of tables, read as a stream."""
-    return read_line_stream(spark, tables_dir, "pair_lines.parquet")
+    """The ``pair_lines`` table of a folder of tables, read as a stream.
+
+    The table is one file or a folder of part files. A missing one fails
+    here, before a stream starts that would wait for it.
+    """
+    common.pair_lines(spark, tables_dir)
+    # A stream takes a single file only by a pattern; this one matches that name alone.
+    return read_line_stream(spark, f"{tables_dir.rstrip('/')}/[p]air_lines.parquet")
 
 
 def run_until_caught_up(writer) -> None:
