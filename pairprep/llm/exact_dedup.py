@@ -77,7 +77,7 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     order = F.struct(-F.col("_chars"), F.col("_id").isNull(), F.col("_id"))
     groups = shared.groupBy("_digest").agg(F.min_by("_id", order).alias("_keep"), F.count(F.lit(1)).alias("_size"))
     salted = shared.withColumn("_salt", F.pmod(F.xxhash64("_id"), F.lit(SALTS)))
-    everywhere = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    everywhere = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     marked = alone.unionByName(salted.join(everywhere, ["_digest", "_salt"]).select("_id", "_digest", "_keep", "_size"))
     return marked.select(
         F.col("_id").alias(id_column),

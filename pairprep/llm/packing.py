@@ -141,7 +141,10 @@ def improve(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[lis
         if np.count_nonzero(fill) <= fewest or not len(open_bins):
             break
         emptiest = int(open_bins[np.argmin(fill[open_bins])])
-        stuck[emptiest] = not _give_away(emptiest, bins, home, fill, sizes, capacity)
+        if _give_away(emptiest, bins, home, fill, sizes, capacity):
+            stuck[:] = False
+        else:
+            stuck[emptiest] = True
     return bins
 
 
