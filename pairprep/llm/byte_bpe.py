@@ -26,7 +26,7 @@ from pairprep.llm.remembered import Remembered
 from pairprep.shipping import ship_by_value
 
 #: Slices a Python process remembers, and the characters scanned together.
-REMEMBERED_SLICES = 900_000
+REMEMBERED_SLICES = 300_000
 SCANNED_CHARS = 1_000_000
 #: Characters that one stretch of the scan advances through.
 STRETCH = 128

@@ -43,7 +43,7 @@ FREQUENT = 1_000_000
 #: Weight of a class's overall frequency in its transitions.
 PRIOR = 5.0
 SWEEPS = 8
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 400_000
 
 END = b""
 

@@ -23,7 +23,7 @@ from pairprep.llm.remembered import Remembered
 from pairprep.shipping import ship_by_value
 
 #: Chunks a Python process remembers before it starts anew.
-REMEMBERED_CHUNKS = 900_000
+REMEMBERED_CHUNKS = 300_000
 WORD_END = "</w>"
 
 
@@ -46,7 +46,7 @@ class WordTokenizer:
         self.whole = whole_tokens(self.tokenizer)
         latin = filter(str.isalpha, map(chr, range(128, 256)))
         self.letters = {ord(c): "".join(self._split(c)) for c in latin if c == c.lower()}
-        self.merged = Remembered(lambda word: pack(t.id for t in self.model.tokenize(word)), 200_000)
+        self.merged = Remembered(lambda word: pack(t.id for t in self.model.tokenize(word)), 100_000)
         self.known_ids = Remembered(self.chunk_ids, REMEMBERED_CHUNKS)
         self.known_counts = Remembered(lambda chunk: len(self.chunk_ids(chunk)) // 4, REMEMBERED_CHUNKS)
         return getattr(self, name)
