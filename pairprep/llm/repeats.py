@@ -168,9 +168,11 @@ def _send_surroundings(buckets: int):
         found = np.zeros(len(chosen), SURROUNDED)
         found["id"], found["place"] = block.ids[document], place
         found["least"], found["most"] = place - last, place - first
-        around = place[:, None] + np.arange(-LEFT, RIGHT)
-        outside = (around < first[:, None]) | (around >= last[:, None] + LENGTH)
-        found["text"] = np.where(outside, 0, block.text[np.clip(around, 0, max(len(block.text) - 1, 0))])
+        padded = np.pad(block.text, (LEFT, RIGHT))
+        column = np.arange(LEFT + RIGHT, dtype=np.int16)
+        begin, end = ((edge - place + LEFT).astype(np.int16)[:, None] for edge in (first, last + LENGTH))
+        around = np.lib.stride_tricks.sliding_window_view(padded, LEFT + RIGHT)[place]
+        found["text"] = around * ((column >= begin) & (column < end))
         # Of equal surroundings the smallest id speaks for the block; the others are repeats already.
         alike = np.unique(np.stack([_row_hash(found), anchor], axis=1), axis=0, return_inverse=True)[1].reshape(-1)
         least = np.full(len(chosen), LAST_ID)
