@@ -12,12 +12,12 @@ from pairprep.sources.lines import scan_lines
 from pairprep.sources.sinks import create_table, overwrite_table
 from pairprep.workspace import new_folder, unique_table_name
 
-# The system-test input of the original job: a header, two valid lines, one bad line.
+# Made up: a header, two valid lines and one that is no pair.
 SYSTEM_INPUT = (
     "source_address;source_city;target_address;target_city\n"
-    "street 1; city 1; road 2; city 2\n"
-    "street 1; city 1; street 1; city 1\n"
-    "rejected row\n"
+    "elm lane 7; ulm 3; oak 9; ulm 4\n"
+    "elm lane 7; ulm 3; elm lane 7; ulm 3\n"
+    "no pair here\n"
 )
 
 
@@ -47,14 +47,14 @@ def test_system_input_to_tables(spark, scratch):
     assert counters == {"input_records": 4, "correct_records": 2, "wrong_records": 1}
     got = sorted((r.source_address, r.source_city, r.target_address, r.target_city, r.address_similarity, round(r.city_similarity, 6)) for r in spark.table(results).collect())
     assert got == [
-        ("street 1", "city 1", "road 2", "city 2", 0.0, 0.933333),
-        ("street 1", "city 1", "street 1", "city 1", 1.0, 1.0),
+        ("elm lane 7", "ulm 3", "oak 9", "ulm 4", 0.0, 0.92),
+        ("elm lane 7", "ulm 3", "elm lane 7", "ulm 3", 1.0, 1.0),
     ]
     err = spark.table(errors).collect()
     assert [(r.error, r.line) for r in err] == [
         (
             "__new__() missing 3 required positional arguments: 'source_city', 'target_address', and 'target_city'",
-            "rejected row",
+            "no pair here",
         )
     ]
     check = row_count_check(spark, results, errors, 2, 1).first()
