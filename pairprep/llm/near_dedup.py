@@ -80,15 +80,10 @@ def _described(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(same), pa.array(signatures, pa.binary())], ["size", "same", "signature"])
 
 
-@lru_cache(256)
-def _remembered_shingles(text: str) -> np.ndarray:
-    return shingles(text)
-
-
 def _linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-    answers = []
+    answers, remembered = [], lru_cache(256)(shingles)
     for one, other in zip(ones, others):
-        a, b = _remembered_shingles(one.as_py()), _remembered_shingles(other.as_py())
+        a, b = remembered(one.as_py()), remembered(other.as_py())
         both = len(np.intersect1d(a, b, assume_unique=True))
         answers.append(100 * both >= LINKED * (len(a) + len(b) - both))
     return pa.array(answers, pa.bool_())
