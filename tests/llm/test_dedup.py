@@ -66,6 +66,23 @@ def test_near_copies(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted([str(i) for i in group if group[i] == i] + ["None"] * 2)
 
 
+@pytest.mark.parametrize("part", [1_000, 150])
+def test_copies_that_resemble_only_their_original(spark, monkeypatch, part):
+    monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", part)
+    original = [f"w{k}" for k in range(304)]
+    rows = [(500, " ".join(original))]
+    for n in range(400):
+        words = list(original)
+        for place in random.Random(n).sample(range(5, 300, 10), 7):
+            words[place] = f"edit{n}"
+        rows.append((n, " ".join(words)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(300)} for i, t in rows}
+    alike = {(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and 100 * len(a & b) >= 75 * len(a | b)}
+    assert {(n, 500) for n in range(400)} <= alike and len(alike) < 1_000
+    found = near_dedup.near_copies(table(spark, rows)).collect()
+    assert len(found) == 401 and {r.component_id for r in found} == {0}
+
+
 @pytest.mark.parametrize("block", [2_000_000, 3_000])
 def test_repeated_passages(spark, monkeypatch, block):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
