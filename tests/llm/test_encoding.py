@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -73,6 +74,21 @@ def test_fingerprints_within_a_radius(spark):
     assert found == {(a, b, bits(a, b)) for a in prints for b in prints if bits(a, b) <= 3}
 
 
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_copies_with_one_other_word_are_found(spark, monkeypatch, few):
+    monkeypatch.setattr(simhash, "FEW_SEARCHED", few)
+    texts = []
+    for n in range(60):
+        words = random.Random(n).choices([f"word{k}" for k in range(400)], k=250)
+        texts += [" ".join(words), " ".join([*words[:100], "other", *words[101:]])]
+    prints = [int.from_bytes(simhash.fingerprint(t)) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", simhash.simhash(F.col("text")).alias("print"))
+    found = simhash.within_radius(rows.where("id % 2 = 0"), rows).select(simhash.as_hex(F.col("searched")), simhash.as_hex(F.col("print")), "bits")
+    near = {(int(a, 16), int(b, 16)): bits for a, b, bits in found.collect()}
+    assert near == {(a, b): (a ^ b).bit_count() for a in prints[::2] for b in prints if (a ^ b).bit_count() <= 10}
+    assert sum(pair in near for pair in zip(prints[::2], prints[1::2])) >= 57
+
+
 def test_edited_texts_are_nearer_than_others(spark):
     words = [" ".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=300)) for n in range(20)]
     near = [(words[n], words[n][:500] + words[n - 1][500:], words[n - 1]) for n in range(20)] + [("", "", "x"), (None, "", "x")]
