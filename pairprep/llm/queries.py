@@ -16,6 +16,7 @@ from pairprep.llm.class_model import fit_class_model, score_texts
 from pairprep.llm.exact_dedup import mark_copies
 from pairprep.llm.near_dedup import near_copies
 from pairprep.llm.packing import pack_documents
+from pairprep.llm.phrases import collocations
 from pairprep.llm.repeats import cut_repeats
 from pairprep.llm.word_tokens import count_tokens
 from pairprep.operators.partitioning import spread_for_python
@@ -90,3 +91,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that attract each other most, for every language."""
+    return collocations(spread_for_python(read_table(spark, tables_dir, "documents").select("lang", "text")))
