@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Names of the folders that this process has staged.
+_staged_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, or else one in its warehouse."""
@@ -48,4 +51,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _staged_folders.add(path.rsplit("/", 1)[1])
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a frame that ``staged`` returned in this run, once nothing reads them any more."""
+    spark = df.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        if folder.rsplit("/", 1)[1] in _staged_folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
