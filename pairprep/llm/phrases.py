@@ -16,7 +16,7 @@ words; the spelling of those that stay is read in a last scan.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairprep.shipping import ship_by_value
-from pairprep.workspace import new_folder, staged
+from pairprep.workspace import discard, new_folder, staged
 
 SLOT_BITS = 24
 NEVER = 255
 #: Bytes of text split at once, and occurrences combined before they are sent on.
-BLOCK_BYTES, COMBINED = 1 << 20, 2_000_000
+BLOCK_BYTES, COMBINED = 1 << 20, 4_000_000
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _kinds = np.zeros(256, np.uint8)
@@ -158,7 +158,7 @@ def _spelling(wanted, longest: int):
         known: set = set()
         for lang, text, starts, ends, keys, whole in _phrases(batches, longest):
             totals[lang] = totals.get(lang, 0) + len(starts)
-            if len(known) > COMBINED // 4:
+            if len(known) > COMBINED // 8:
                 known.clear()
             for n in range(2, longest + 1):
                 at = whole[n][wanted.value[n][_slots(keys[n][whole[n]])]]
@@ -201,7 +201,7 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int, shards: int) ->
     """
     spark = texts.sparkSession
     reached = np.full((longest, 1 << SLOT_BITS), NEVER, np.uint8)
-    step, latest, finished, unfinished = 0, -1, [], None
+    step, latest, finished, unfinished, before = 0, -1, [], None, None
     while step <= latest + shards:
         sent = spark.sparkContext.broadcast(reached)
         seen = texts.where(F.col("shard") == step % shards).select("lang", "text")
@@ -209,20 +209,20 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int, shards: int) ->
         seen = seen if unfinished is None else seen.unionByName(unfinished)
         counted = staged(seen.groupBy("n_words", "key", "since").agg(F.sum("times").alias("times")), "phrase-counts")
         sent.destroy()
+        if before is not None:
+            discard(before)
         frequent, full_circle = F.col("times") >= least, F.col("since") + shards <= step
-        finished.append(counted.where(full_circle & frequent).select("n_words", "key", "times"))
-        unfinished = counted.where(~full_circle)
+        finished.append(staged(counted.where(full_circle & frequent).select("n_words", "key", "times"), "frequent-phrases"))
+        before, unfinished = counted, counted.where(~full_circle)
         new = _occupied(counted.where(frequent & (F.col("n_words") < longest)), longest - 1) & (reached == NEVER)
         if new.any():
             reached[new], latest = step, step
         step += 1
-    whole = finished[0]
-    for more in finished[1:]:
-        whole = whole.unionByName(more)
-    return staged(whole, "frequent-phrases")
+    discard(before)
+    return reduce(DataFrame.unionByName, finished)
 
 
-def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000, shards: int = 3) -> DataFrame:
+def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000, shards: int = 2) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of every language whose words attract each other most.
 
     Texts are split at ``.,;:!?`` and line ends into pieces, and those at
@@ -262,8 +262,11 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", longes
     score = F.expr("(1000000BD * cast(a as decimal(16,0)) * cast(a as decimal(16,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     weakest = cuts.withColumn("score", score).groupBy("key").agg(F.min(F.struct("score", "cut", "l", "r")).alias("w"))
     scored = alone.join(weakest, "key").select("lang", "phrase", "a", "w.l", "w.r", "w.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each of 32 parts first, so that no task ranks all phrases of a language.
+    order = F.desc("score"), F.desc("a"), "phrase"
+    for part in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(32))], ["lang"]):
+        ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*part).orderBy(*order))).where(F.col("rank") <= top)
+        scored = ranked.drop("rank")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
