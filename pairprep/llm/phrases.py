@@ -16,7 +16,7 @@ words; the spelling of those that stay is read in a last scan.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,54 +24,18 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairprep.llm.word_keys import BLOCK_BYTES, longer, mixed, word_keys
 from pairprep.shipping import ship_by_value
 from pairprep.workspace import discard, new_folder, staged
 
 SLOT_BITS = 24
 NEVER = 255
-#: Bytes of text split at once, and occurrences combined before they are sent on.
-BLOCK_BYTES, COMBINED = 1 << 20, 4_000_000
+#: Occurrences combined before they are sent on.
+COMBINED = 4_000_000
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _kinds = np.zeros(256, np.uint8)
 _kinds[list(SPACES)], _kinds[list(BREAKS)] = 1, 2
-BASE, STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
-
-
-@lru_cache(2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of the base and of its inverse, modulo 2^64."""
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        factors = np.full(length, base, np.uint64)
-        factors[0] = 1
-        both.append(np.multiply.accumulate(factors))
-    return both[0], both[1]
-
-
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ (keys >> np.uint64(32))) * STEP
-    return keys ^ (keys >> np.uint64(29))
-
-
-def _words(text: bytes):
-    """Starts, ends, keys and pieces of the words of a text in lower case."""
-    raw = np.frombuffer(text, np.uint8)
-    kinds = _kinds[raw]
-    edges = np.diff((kinds == 0).astype(np.int8), prepend=0, append=0)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    keys, word = np.empty(len(starts), np.uint64), 0
-    while word < len(starts):  # a long text is hashed in parts of whole words
-        begin = starts[word]
-        after = max(word + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
-        part = raw[begin : ends[after - 1]]
-        up, down = _powers(1 << max(BLOCK_BYTES, len(part)).bit_length())
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part + np.uint64(1)) * up[: len(part)], out=sums[1:])
-        first, last = starts[word:after] - begin, ends[word:after] - begin
-        keys[word:after] = (sums[last] - sums[first]) * down[first]
-        word = after
-    return starts, ends, _mixed(keys), np.cumsum(kinds == 2)[starts]
 
 
 def _blocks(batches):
@@ -97,12 +61,13 @@ def _phrases(batches, longest: int):
     ``whole[n]`` lists the ``i`` whose ``n`` words lie in one piece.
     """
     for lang, text in _blocks(batches):
-        starts, ends, words, pieces = _words(text)
-        keys = {1: _mixed(words ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))}
+        starts, ends, words = word_keys(text, _kinds)
+        pieces = np.cumsum(_kinds[np.frombuffer(text, np.uint8)] == 2)[starts]
+        keys = {1: mixed(words ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))}
         whole = {1: np.arange(len(words))}
         for n in range(2, longest + 1):
             count = max(0, len(words) - n + 1)
-            keys[n] = _mixed(keys[n - 1][:count] * STEP + keys[1][n - 1 : n - 1 + count])
+            keys[n] = longer(keys[n - 1][:count], keys[1][n - 1 : n - 1 + count])
             whole[n] = np.flatnonzero(pieces[:count] == pieces[n - 1 : n - 1 + count])
         yield lang, text, starts, ends, keys, whole
 

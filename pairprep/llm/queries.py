@@ -18,6 +18,7 @@ from pairprep.llm.near_dedup import near_copies
 from pairprep.llm.packing import pack_documents
 from pairprep.llm.phrases import collocations
 from pairprep.llm.repeats import cut_repeats
+from pairprep.llm.similar_sets import similar_documents
 from pairprep.llm.word_tokens import count_tokens
 from pairprep.operators.partitioning import spread_for_python
 from pairprep.sources.tables import read_table
@@ -96,3 +97,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of two or three words that attract each other most, for every language."""
     return collocations(spread_for_python(read_table(spark, tables_dir, "documents").select("lang", "text")))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of those that share 0.85 of their four-word shingles."""
+    return similar_documents(documents(spark, tables_dir))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pairprep.llm import phrases
+from pairprep.llm import phrases, word_keys
 
 ODD = [(None, None), ("en", ""), ("fr", " \t.,;"), (None, "One two THREE one two three"), ("en", "é ü ß x. A a a a")]
 
@@ -38,6 +38,7 @@ def expected(rows, least, covered, top):
 @pytest.mark.parametrize("block, shards", [(1 << 20, 3), (40, 2)])
 def test_collocations(spark, monkeypatch, block, shards):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block)
+    monkeypatch.setattr(word_keys, "BLOCK_BYTES", block)
     monkeypatch.setattr(phrases, "COMBINED", 5 * block)
     chance = random.Random(3)
     words = ["new", "york", "Times", "of", "the", "a", "über", "x" * 90] + [f"w{k}" for k in range(30)]
