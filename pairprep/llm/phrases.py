@@ -11,7 +11,8 @@ What has been seen often enough is held as one byte for each of 2^24 slots of
 keys, so it has the same size for every corpus. Phrases that share a slot may be
 counted without need, never missed: each is counted over one full circle or not
 at all. Words and phrases are counted by 64-bit keys of their language and
-words; the spelling of those that stay is read in a last scan.
+words. The wording of those that stay is read in a last scan, first from an
+eighth of the texts, where most of them occur, and then from more.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SLOT_BITS = 24
 NEVER = 255
 #: Occurrences combined before they are sent on.
 COMBINED = 4_000_000
+#: Slices of the texts, and the first slice of each part that is searched for wordings.
+SLICES, PARTS = 8, (0, 1, 3)
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _kinds = np.zeros(256, np.uint8)
@@ -162,14 +165,14 @@ def _occupied(frequent: DataFrame, longest: int) -> np.ndarray:
 def frequent_phrases(texts: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
     """``n_words``, ``key`` and ``times`` of all words and phrases that occur ``least`` times or more.
 
-    ``texts`` holds ``lang``, ``text`` and ``shard``.
+    ``texts`` holds ``lang``, ``text`` and ``slice``.
     """
     spark = texts.sparkSession
     reached = np.full((longest, 1 << SLOT_BITS), NEVER, np.uint8)
     step, latest, finished, unfinished, before = 0, -1, [], None, None
     while step <= latest + shards:
         sent = spark.sparkContext.broadcast(reached)
-        seen = texts.where(F.col("shard") == step % shards).select("lang", "text")
+        seen = texts.where(F.col("slice") % shards == step % shards).select("lang", "text")
         seen = seen.mapInArrow(_counter(sent, step, shards, longest), "n_words long, key long, since long, times long")
         seen = seen if unfinished is None else seen.unionByName(unfinished)
         counted = staged(seen.groupBy("n_words", "key", "since").agg(F.sum("times").alias("times")), "phrase-counts")
@@ -187,6 +190,21 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int, shards: int) ->
     return reduce(DataFrame.unionByName, finished)
 
 
+def wordings(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    """One row for each phrase, with its wording and the keys of its parts, and the words of each language."""
+    columns = "lang string, n_words long, key long, phrase string, firsts array<long>, rests array<long>, total long"
+    found = []
+    for begin, end in zip(PARTS, (*PARTS[1:], SLICES)):
+        wanted = texts.sparkSession.sparkContext.broadcast(_occupied(phrases, longest))
+        part = texts.where(F.col("slice").between(begin, end - 1)).select("lang", "text").mapInArrow(_spelling(wanted, longest), columns)
+        once = [F.first(c).alias(c) for c in ("phrase", "firsts", "rests")]
+        part = part.groupBy("lang", "n_words", "key").agg(*once, F.sum("total").alias("total")).join(phrases.select("key", F.lit(True).alias("wanted")), "key", "left")
+        found.append(staged(part.where("wanted or n_words = 0").drop("wanted"), "wordings"))
+        phrases = phrases.join(found[-1].select("key"), "key", "left_anti")
+        wanted.destroy()
+    return reduce(DataFrame.unionByName, found)
+
+
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000, shards: int = 2) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of every language whose words attract each other most.
 
@@ -203,19 +221,16 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", longes
     has no words; repeated rows count each time; without rows the result is empty.
     """
     spark = docs.sparkSession
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
-    texts = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), docs[text].alias("text"), shard.alias("shard")).where("text != ''")
-    path = new_folder(spark, "phrase-shards")
-    texts.write.partitionBy("shard").parquet(path)
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).cast("int")
+    texts = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), docs[text].alias("text"), part.alias("slice")).where("text != ''")
+    path = new_folder(spark, "phrase-slices")
+    texts.write.partitionBy("slice").parquet(path)
     texts = spark.read.schema(texts.schema).parquet(path)
 
     counts = frequent_phrases(texts, longest, least, shards)
-    wanted = spark.sparkContext.broadcast(_occupied(counts.where("n_words > 1"), longest))
-    columns = "lang string, n_words long, key long, phrase string, firsts array<long>, rests array<long>, total long"
-    spelled = staged(texts.select("lang", "text").mapInArrow(_spelling(wanted, longest), columns), "phrase-spelling")
+    spelled = wordings(texts, counts.where("n_words > 1"), longest)
     totals = spelled.where("n_words = 0").groupBy("lang").agg(F.sum("total").alias("n"))
-    found = spelled.where("n_words > 1").drop("total").dropDuplicates(["key"]).join(counts.select("key", F.col("times").alias("a")), "key")
-    found = staged(found, "phrases")
+    found = staged(spelled.where("n_words > 1").drop("total").join(counts.select("key", F.col("times").alias("a")), "key"), "phrases")
 
     inside = found.where("n_words > 2").select(F.explode(F.array(F.element_at("firsts", -1), F.element_at("rests", 1))).alias("key"), "a")
     inside = inside.groupBy("key").agg(F.max("a").alias("longer"))
