@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep import config, schemas
+from pairprep.counters import publish
 from pairprep.operators.cleaning import clean_records
 from pairprep.operators.features import add_similarities
 from pairprep.operators.parsing import extract
@@ -86,6 +87,7 @@ def run_feature_job(
     schema = rows.schema
     overwrite_table(staged(spark, staging, config.STATUS_RECORD, schema), results_table)
     overwrite_table(staged(spark, staging, config.STATUS_ERROR, schema), errors_table)
+    publish("feature_job", counters)
     return counters
 
 

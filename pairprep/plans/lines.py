@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairprep import config
+from pairprep.counters import publish
 from pairprep.functions.parsing import split_fields
 from pairprep.functions.text import drop_trailing_cr
 from pairprep.operators import parsing, partitioning
@@ -34,9 +35,10 @@ def reject_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records and errors of one scan as one tagged output (counters observed)."""
+    """Records and errors of one scan as one tagged output; ``counters.latest("extract")`` has its counts once it is read."""
     lines = common.pair_lines(spark, tables_dir).select("file_id", "line_no", "line")
-    tagged, _ = parsing.extract(lines)
+    tagged, observation = parsing.extract(lines)
+    publish("extract", observation)
     return tagged.select("file_id", "line_no", "status", "line", *FIELDS, "error")
 
 

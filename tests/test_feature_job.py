@@ -142,3 +142,13 @@ def test_dictionary_file_numbers_lines(spark, scratch):
     entries = read_dictionary_file(spark, f"{scratch}/dict/d.txt")
     assert [tuple(r) for r in entries.orderBy("entry_no").collect()] == [(1, "st=street"), (2, "st=saint"), (3, "av=avenue")]
     assert {r.abbreviation: r.expansion for r in load_abbreviations(entries).collect()} == {"st": "saint", "av": "avenue"}
+
+
+def test_counters_of_the_latest_runs(spark, sf0001):
+    from pairprep import counters
+    from pairprep.plans import feature_job, lines
+
+    expected = lines.parse_counters(spark, sf0001).first().asDict()
+    lines.extract(spark, sf0001).write.format("noop").mode("overwrite").save()
+    feature_job.feature_job(spark, sf0001)
+    assert counters.latest("extract") == counters.latest("feature_job") == expected
