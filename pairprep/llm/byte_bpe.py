@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import sys
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pairprep.llm.remembered import Remembered
-from pairprep.shipping import ship_by_value
+from pairprep.shipping import Shared, ship_by_value
 
 #: Slices a Python process remembers, and the characters scanned together.
-REMEMBERED_SLICES = 300_000
-SCANNED_CHARS = 1_000_000
+REMEMBERED_SLICES = 200_000
+SCANNED_CHARS = 500_000
 #: Characters that one stretch of the scan advances through.
 STRETCH = 128
 
@@ -110,28 +111,32 @@ STARTS = np.array([[starts_token(state, kind) for kind in range(9)] for state in
 
 
 class ByteBpe:
-    """A rank file's text, and in each process the tables derived from it."""
+    """The tables that encoding and decoding need, from a rank file's text.
+
+    The two run in processes of their own, so those of encoding are only made when it starts.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
-
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition}
-
-    def __getattr__(self, name: str):
-        if name not in ("classes", "known", "blob", "blob_start", "lengths"):
-            raise AttributeError(name)
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, self.definition.splitlines())}
-        one_slice = tiktoken.Encoding("slice", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        self.known = Remembered(lambda piece: np.array(one_slice.encode_ordinary(piece.decode()), np.int32).tobytes(), REMEMBERED_SLICES)
-        self.classes = code_point_classes()
+        ranks = self.ranks()
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         self.blob = np.frombuffer(b"".join(tokens), np.uint8)
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.blob_start = np.cumsum(self.lengths) - self.lengths
-        return getattr(self, name)
+
+    def ranks(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(str.split, self.definition.splitlines())}
+
+    @cached_property
+    def known(self) -> Remembered:
+        one_slice = tiktoken.Encoding("slice", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks(), special_tokens={})
+        return Remembered(lambda piece: np.array(one_slice.encode_ordinary(piece.decode()), np.int32).tobytes(), REMEMBERED_SLICES)
+
+    @cached_property
+    def classes(self) -> np.ndarray:
+        return code_point_classes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; the texts are scanned together."""
@@ -194,7 +199,15 @@ def code_point_classes() -> np.ndarray:
 def load_ranks(spark: SparkSession, path: str):
     """Broadcast a rank file (read here; it has the size of its vocabulary)."""
     with open(path, encoding="ascii") as file:
-        return spark.sparkContext.broadcast(ByteBpe(file.read()))
+        return Shared(spark, ByteBpe, file.read())
+
+
+def as_lists(bpe: ByteBpe, ids: list[np.ndarray]) -> pa.Array:
+    """The ids of some texts and the ends of their tokens, as Arrow holds them."""
+    ends = [bpe.token_ends(i).astype(np.int32) for i in ids]
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, np.concatenate(parts or [np.empty(0, np.int32)])) for parts in (ids, ends)]
+    return pa.StructArray.from_arrays(lists, ["ids", "ends"])
 
 
 def encode_bytes(shared, text: Column) -> Column:
@@ -202,20 +215,15 @@ def encode_bytes(shared, text: Column) -> Column:
 
     @F.arrow_udf("struct<ids:array<int>,ends:array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, ids, batch, size = shared.value, [], [], 0
-        for text in texts.to_pylist():
-            batch.append(text)
-            size += len(text)
+        bpe, parts, batch, size = shared.value, [], [], 0
+        for text in texts:
+            batch.append(text.as_py())
+            size += len(batch[-1])
             if size >= SCANNED_CHARS:
-                ids += bpe.encode(batch)
+                parts.append(as_lists(bpe, bpe.encode(batch)))
                 batch, size = [], 0
-        ids += bpe.encode(batch) if batch else []
-        ends = [bpe.token_ends(i) for i in ids]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        lists = [
-            pa.ListArray.from_arrays(offsets, np.concatenate(parts or [np.empty(0)]).astype(np.int32)) for parts in (ids, ends)
-        ]
-        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
+        parts.append(as_lists(bpe, bpe.encode(batch) if batch else []))
+        return pa.concat_arrays(parts)
 
     return encode(F.coalesce(text, F.lit("")))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from pairprep.shipping import ship_by_value
+from pairprep.shipping import Shared, ship_by_value
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -95,7 +95,7 @@ def format_conversations(
     byte-level tokenizer; it is read here and broadcast.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = rows.sparkSession.sparkContext.broadcast(ChatTokenizer(file.read()))
+        shared = Shared(rows.sparkSession, ChatTokenizer, file.read())
 
     @F.pandas_udf("struct<formatted:string,ids:array<int>,starts:array<int>,loss:array<struct<first:int,last:int>>>")
     def formatted(conversations: pd.Series) -> pd.DataFrame:

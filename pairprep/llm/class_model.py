@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.llm.remembered import Remembered
-from pairprep.shipping import ship_by_value
+from pairprep.shipping import Shared, ship_by_value
 from pairprep.workspace import staged
 
 #: Words that are units of their own, groups of other words by ending, and classes (one more is the end's).
@@ -99,7 +99,7 @@ class ClassModel:
     words: DataFrame  # word (hash) and times, all of them
     total: int
     distinct: int
-    codes: Codes
+    codes: np.ndarray
     classes: np.ndarray
     log_times: np.ndarray  # log10(times + UNSEEN); not a number for the endings
     log_size: np.ndarray  # by class: log10 of what the counts in it add up to
@@ -184,13 +184,13 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
     frequent = frequent[frequent["word"] != word_hash(END)]
     hashes, times, groups = (frequent[c].to_numpy(np.int64) for c in ("word", "times", "ending"))
     end = len(hashes)  # the end's number comes behind the frequent words'
-    codes = Codes(np.append(hashes, word_hash(END)))
+    codes = np.append(hashes, word_hash(END))
 
     # Units: the most frequent words, the endings and the end.
     own = min(OWN_UNITS, end)
     units = own + ENDINGS + 1
     unit_of = np.concatenate((np.arange(own), own + groups[own:], [units - 1], own + np.arange(ENDINGS)[::-1]))
-    shared = spark.sparkContext.broadcast(codes)
+    shared = Shared(spark, Codes, codes)
     pairs = texts.mapInArrow(_count_pairs(shared, unit_of, units), "unit int, next binary").groupBy("unit").applyInArrow(_add_up, "unit int, next binary")
     follows = np.zeros((units, units))
     for row in pairs.toLocalIterator():
@@ -223,7 +223,7 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     single word counts alone. ``n_known`` tokens occur in the training texts.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model.codes)
+    shared = Shared(spark, Codes, model.codes)
     classes, log_times, log_size, log_next = model.classes, model.log_times, model.log_size, model.log_next
     some_trained = model.total > 0
 

@@ -19,8 +19,7 @@ two groups need the full texts.
 In a crowded region a document's only link may lead beyond its neighbours, as
 when many edited copies resemble their original but not each other. So where
 more documents share two values than the neighbours cover, and they are not
-all in one group yet, their full sets meet in blocks of bounded size, every
-two documents in at least one, and all links between the groups are found.
+all in one group yet, they are joined exactly, by the shingles that are rare in both.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairprep.llm.similar_sets import similar_documents
 from pairprep.operators.graph import connected_components
 from pairprep.shipping import ship_by_value
 from pairprep.workspace import staged
@@ -42,11 +42,9 @@ WORDS = 5
 LINKED = 75
 TREES, DEPTH = 16, 8
 #: Values two neighbours must share, how far neighbours reach, and how far among equal signatures.
-SHARED, REACH, REACH_EQUAL = 2, 8, 2
+SHARED, REACH, REACH_EQUAL = 2, 4, 2
 #: Share of equal signature values below which candidates are not compared.
 PLAUSIBLE = 0.55
-#: Documents of a crowded region that a part of it holds, and their shingles; two parts meet in a task.
-PART_DOCUMENTS, PART_SHINGLES = 1_000, 1_000_000
 #: Shingles hashed at once.
 BLOCK = 20_000
 
@@ -158,62 +156,17 @@ def _places(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.select(*columns, F.explode(F.array(*places)).alias("_p")).select("_p.tree", "_p.key", *columns)
 
 
-def _packed(texts: pa.Array) -> pa.Array:
-    return pa.array([shingles(text.as_py()).tobytes() for text in texts], pa.binary())
-
-
-def _joining(block: pa.Table) -> pa.Table:
-    """Links ``src`` and ``dst`` that join the groups of a block wherever two of its documents are alike."""
-    group = block["component"].to_numpy().copy()
-    sets = [np.frombuffer(found, np.uint64) for found in block["found"].to_pylist()]
-    sizes = np.array([len(found) for found in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holders, start = owner[np.argsort(shingle, kind="stable")], np.cumsum(times) - times
-    begin = np.cumsum(sizes) - sizes
-    shared = np.bincount(owner, times[shingle] > 1, len(sets))
-    # Documents made of the most common shingles may join many others, so they come first.
-    common = np.bincount(owner, times[shingle], len(sets)) / sizes
-    links = []
-    for one in np.argsort(-common, kind="stable"):
-        if (group == group[0]).all():
-            break
-        if 100 * shared[one] < LINKED * sizes[one]:
-            continue
-        own = shingle[begin[one] : begin[one] + sizes[one]]
-        own = own[times[own] > 1]
-        many = times[own]
-        at = np.arange(many.sum()) + np.repeat(start[own] - np.cumsum(many) + many, many)
-        both = np.bincount(holders[at], minlength=len(sets))
-        linked = (group != group[one]) & (100 * both >= LINKED * (sizes + sizes[one] - both))
-        others = np.unique(group[linked])
-        links += [(group[one], other) for other in others]
-        group[np.isin(group, others)] = group[one]
-    src, dst = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"src": src, "dst": dst})
-
-
 def crowded(nodes: DataFrame) -> DataFrame:
-    """Blocks of nodes that share values, are more than neighbours cover, and lie in several groups.
+    """Ids of the nodes that share values with more others than neighbours cover, not all in one group.
 
-    ``nodes`` holds ``id``, ``signature``, ``size`` and ``component``. Returns
-    ``tree``, ``start``, ``block``, ``id`` and ``component``; any two nodes of
-    a region share a block.
+    ``nodes`` holds ``id``, ``signature`` and ``component``.
     """
     start = F.substring("key", 1, 4 * SHARED).alias("start")
     ends = [F.min("component").alias("low"), F.max("component").alias("high")]
-    keys = _places(nodes, "size", "component").groupBy("tree", "key").agg(F.count(F.lit(1)).alias("equal"), F.sum("size").alias("size"), *ends)
-    regions = keys.groupBy("tree", start).agg(
-        F.sum("equal").alias("documents"), F.max("equal").alias("equal"), F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")
-    )
+    keys = _places(nodes, "component").groupBy("tree", "key").agg(F.count(F.lit(1)).alias("equal"), *ends)
+    regions = keys.groupBy("tree", start).agg(F.sum("equal").alias("documents"), F.max("equal").alias("equal"), F.min("low").alias("low"), F.max("high").alias("high"))
     regions = regions.where((F.col("documents") > REACH + 1) | (F.col("equal") > REACH_EQUAL + 1)).where("low < high")
-    parts = F.ceil(F.greatest(F.col("documents") / PART_DOCUMENTS, F.col("size") / PART_SHINGLES)).alias("parts")
-    places = _places(nodes, "id", "component").select("tree", start, "id", "component")
-    dealt = places.join(regions.select("tree", "start", parts), ["tree", "start"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    # Each part meets every other one, and its own documents meet there too; a single part is a block by itself.
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: (k != F.col("part")) | (F.col("parts") == 1))
-    block = F.transform(others, lambda k: F.least(k, "part") * F.col("parts") + F.greatest(k, "part"))
-    return dealt.select("tree", "start", F.explode(block).alias("block"), "id", "component")
+    return _places(nodes, "id").select("tree", start, "id").join(regions, ["tree", "start"], "left_semi").select("id").distinct()
 
 
 def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -261,11 +214,11 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     grouped = staged(nodes.join(of_node, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
 
     # What is still apart in crowded regions.
-    blocks = staged(crowded(grouped), "crowded")
-    sets = docs.select(docs[id_column].alias("id"), content.alias("text")).join(blocks.select("id").distinct().hint("merge"), "id", "left_semi")
-    sets = staged(sets.dropDuplicates(["id"]).select("id", F.arrow_udf(_packed, "binary")("text").alias("found")), "sets")
-    met = blocks.join(sets.hint("merge"), "id").groupBy("tree", "start", "block").applyInArrow(_joining, "src long, dst long")
-    beyond = staged(met.distinct(), "joining")
+    sets = docs.select(docs[id_column].alias("id"), content.alias("text")).join(crowded(grouped).hint("merge"), "id", "left_semi")
+    sets = staged(sets.dropDuplicates(["id"]), "crowded")
+    met = similar_documents(sets, "id", "text", WORDS, LINKED).where("id != component_id").select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+    beyond = _joined(met, grouped, "component").select(F.col("component_a").alias("src"), F.col("component_b").alias("dst"))
+    beyond = staged(beyond.where("src != dst").distinct(), "joining")
     of_component = connected_components(beyond.select(F.col("src").alias("id")), beyond).select(F.col("id").alias("component"), F.col("component").alias("joined"))
     of_set = grouped.join(of_component, "component", "left").select("same", F.coalesce("joined", "component").alias("component"))
     together = described.join(of_set, "same", "left")

@@ -7,7 +7,8 @@ the fingerprint. Texts that share most of their terms thus differ in few bits.
 To find all fingerprints within a Hamming radius r, the 128 bits are cut into
 r + 2 blocks. At most r of them can hold a difference, so near fingerprints
 agree on two whole blocks: one table for each two blocks, led by both, finds
-them by an ordinary equality join, and the other bits confirm them.
+them by an ordinary equality join, and the other bits confirm them. A pair comes
+out of one table only, that of the first two blocks in which it agrees.
 """
 
 from __future__ import annotations
@@ -93,16 +94,19 @@ def within_radius(searched: DataFrame, prints: DataFrame, radius: int = RADIUS)
     def tables(frame: DataFrame, name: str) -> DataFrame:
         blocks = F.array(*(_block(F.col(name), a, b) for a, b in zip(edges, edges[1:])))
         # Blocks whose hashes collide only add candidates.
-        leads = [F.xxhash64(F.lit(a), F.lit(b), F.col("_blocks")[a], F.col("_blocks")[b]) for a, b in combinations(range(radius + 2), 2)]
-        return frame.select(name, blocks.alias("_blocks")).select(name, F.explode(F.array(*leads)).alias("lead"))
+        leads = [F.struct(F.xxhash64(F.lit(a), F.lit(b), F.col("_blocks")[a], F.col("_blocks")[b]).alias("lead"), F.array(F.lit(a), F.lit(b)).alias("table")) for a, b in combinations(range(radius + 2), 2)]
+        return frame.select(name, blocks.alias("_blocks")).select(name, F.inline(F.array(*leads)))
 
     asked = searched.select(F.col("print").alias("searched")).dropna().distinct()
     left = tables(asked, "searched")
     if asked.limit(FEW_SEARCHED + 1).count() <= FEW_SEARCHED:
         left = F.broadcast(left)
-    right = tables(prints.select("print").dropna().distinct(), "print")
-    bits = differing_bits(F.col("searched"), F.col("print")).alias("bits")
-    return left.join(right, "lead").select("searched", "print", bits).where(F.col("bits") <= radius).distinct()
+    right = tables(prints.select("print").dropna().distinct(), "print").withColumnRenamed("table", "_table")
+    bits = differing_bits(F.col("searched"), F.col("print"))
+    equal = F.array(*(F.when(_block(F.col("searched"), a, b) == _block(F.col("print"), a, b), F.lit(k)) for k, (a, b) in enumerate(zip(edges, edges[1:]))))
+    first = F.slice(F.array_compact(equal), 1, 2)
+    near = (left["lead"] == right["lead"]) & (F.col("table") == F.col("_table")) & (bits <= radius) & (first == F.col("table"))
+    return left.join(right, near).select("searched", "print", bits.alias("bits"))
 
 
 ship_by_value(__name__)

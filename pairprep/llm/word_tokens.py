@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pairprep.llm.remembered import Remembered
-from pairprep.shipping import ship_by_value
+from pairprep.shipping import Shared, ship_by_value
 
 #: Chunks a Python process remembers before it starts anew.
 REMEMBERED_CHUNKS = 300_000
@@ -103,7 +103,7 @@ def whole_tokens(tokenizer: Tokenizer) -> dict[str, bytes]:
 def load_tokenizer(spark: SparkSession, path: str):
     """Broadcast a tokenizer file (read here; it has the size of its vocabulary)."""
     with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(WordTokenizer(file.read()))
+        return Shared(spark, WordTokenizer, file.read())
 
 
 def token_count(shared, text: Column) -> Column:

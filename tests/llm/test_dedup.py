@@ -66,9 +66,7 @@ def test_near_copies(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted([str(i) for i in group if group[i] == i] + ["None"] * 2)
 
 
-@pytest.mark.parametrize("part", [1_000, 150])
-def test_copies_that_resemble_only_their_original(spark, monkeypatch, part):
-    monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", part)
+def test_copies_that_resemble_only_their_original(spark):
     original = [f"w{k}" for k in range(304)]
     rows = [(500, " ".join(original))]
     for n in range(400):
