@@ -14,3 +14,25 @@ from pyspark import cloudpickle
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class Shared:
+    """What ``build`` makes of a definition, made once in each Python process.
+
+    Only the definition is broadcast, so it has to be of a type that needs no
+    module of this package: text, numbers or an array.
+    """
+
+    def __init__(self, spark, build, definition):
+        self.build = build
+        self.sent = spark.sparkContext.broadcast({"definition": definition})
+
+    @property
+    def value(self):
+        known = self.sent.value
+        if "built" not in known:
+            known["built"] = self.build(known["definition"])
+        return known["built"]
+
+
+ship_by_value(__name__)
