@@ -10,8 +10,9 @@ the depth adapts to the region. The orders are range-partitioned, so no group
 of documents, however large, meets in one task.
 
 A true pair of similarity 0.75 shares two values in at least one of the trees
-in all but two of a million cases. Candidates whose signatures agree in under
-55 of 100 places (five standard deviations below 0.75) are not compared.
+in all but two of a million cases. The last four bits of all 128 minima travel
+with a document through the orders, so that neighbours that agree in under 57.5
+of 100 places (five standard deviations below what 0.75 gives) are dropped there.
 Documents with equal sets are one node, and the first links are followed
 before the rest is compared, so that only candidates which could still join
 two groups need the full texts.
@@ -43,8 +44,8 @@ LINKED = 75
 TREES, DEPTH = 16, 8
 #: Values two neighbours must share, how far neighbours reach, and how far among equal signatures.
 SHARED, REACH, REACH_EQUAL = 2, 4, 2
-#: Share of equal signature values below which candidates are not compared.
-PLAUSIBLE = 0.55
+#: Share of equal four-bit values below which neighbours are no candidates; one in 16 is equal by chance.
+PLAUSIBLE = 0.575
 #: Shingles hashed at once.
 BLOCK = 20_000
 
@@ -77,13 +78,16 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def _described(texts: pa.Array) -> pa.Array:
-    sizes, same, signatures = [], [], []
+    sizes, same, signatures, shorts = [], [], [], []
     for text in texts:
         found = shingles(text.as_py())
         sizes.append(len(found))
         same.append(xxhash.xxh3_128_hexdigest(found.tobytes()))
-        signatures.append(signature(found).astype(">u4").tobytes())
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(same), pa.array(signatures, pa.binary())], ["size", "same", "signature"])
+        minima = signature(found)
+        signatures.append(minima.astype(">u4").tobytes())
+        shorts.append(((minima[::2] & 15) << 4 | minima[1::2] & 15).astype(np.uint8).tobytes())
+    columns = [pa.array(sizes, pa.int64()), pa.array(same), pa.array(signatures, pa.binary()), pa.array(shorts, pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["size", "same", "signature", "short"])
 
 
 def _linked(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -95,12 +99,8 @@ def _linked(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(answers, pa.bool_())
 
 
-def _agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, TREES * DEPTH) for x in (ones, others))
-    return pa.array((a == b).mean(axis=1) if len(a) else np.empty(0), pa.float64())
-
-
-PLACED = "tree int, key binary, id long"
+PLACED = ["tree", "key", "id", "short"]
+FOUND = [*PLACED, "a", "b", "agreement"]
 
 
 def _neighbours(batches):
@@ -117,6 +117,7 @@ def _neighbours(batches):
         rows = pa.concat_tables([carried, now]).combine_chunks() if carried is not None else now
         tree, ids = rows["tree"].to_numpy(), rows["id"].to_numpy()
         keys = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint32).reshape(-1, DEPTH)
+        shorts = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(len(ids), -1)
         for reach in range(1, min(REACH, len(ids) - 1) + 1):
             later = np.arange(max(reach, len(ids) - new), len(ids))
             equal = keys[later] == keys[later - reach]
@@ -124,9 +125,12 @@ def _neighbours(batches):
             if reach > REACH_EQUAL:
                 alike &= ~equal.all(axis=1)
             later = later[alike]
+            differ = shorts[later] ^ shorts[later - reach]
+            agreement = ((differ & 0xF0 == 0).sum(axis=1) + (differ & 0x0F == 0).sum(axis=1)) / (TREES * DEPTH)
+            later, agreement = later[agreement >= PLAUSIBLE], agreement[agreement >= PLAUSIBLE]
             low, high = np.sort([ids[later], ids[later - reach]], axis=0)
-            nothing = [pa.nulls(len(low), kind) for kind in (pa.int32(), pa.binary(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*nothing, pa.array(low), pa.array(high)], ["tree", "key", "id", "a", "b"])
+            nothing = [pa.nulls(len(low), kind) for kind in (pa.int32(), pa.binary(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*nothing, pa.array(low), pa.array(high), pa.array(agreement)], FOUND)
         carried = rows.slice(max(0, len(ids) - REACH))
     if carried is not None:
         yield from _edges(carried)
@@ -134,19 +138,19 @@ def _neighbours(batches):
 
 def _edges(rows: pa.Table):
     for batch in rows.combine_chunks().to_batches():
-        nothing = [pa.nulls(batch.num_rows, pa.int64())] * 2
-        yield pa.RecordBatch.from_arrays([*batch.columns, *nothing], ["tree", "key", "id", "a", "b"])
+        nothing = [pa.nulls(batch.num_rows, kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *nothing], FOUND)
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of neighbours in any tree, from ``id`` and ``signature``."""
-    schema = f"{PLACED}, a long, b long"
-    stretches = _places(nodes, "id").repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
+    """Distinct pairs ``a`` < ``b`` of neighbours in any tree, with their ``agreement``, from ``id``, ``signature`` and ``short``."""
+    schema = "tree int, key binary, id long, short binary, a long, b long, agreement double"
+    stretches = _places(nodes, "id", "short").repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
     found = staged(stretches, "neighbours")
     # Neighbours that a partition's end separates meet among the first and last rows of all partitions.
-    ends = found.where("a is null").select("tree", "key", "id").distinct()
+    ends = found.where("a is null").select(*PLACED).distinct()
     across = ends.repartition("tree").sortWithinPartitions("tree", "key", "id").mapInArrow(_neighbours, schema)
-    return found.unionByName(across).where("a < b").select("a", "b").distinct()
+    return found.unionByName(across).where("a < b").select("a", "b", "agreement").distinct()
 
 
 def _places(nodes: DataFrame, *columns: str) -> DataFrame:
@@ -187,11 +191,10 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     together; rows without an id stay by themselves.
     """
     content = F.coalesce(docs[text], F.lit(""))
-    described = staged(docs.select(docs[id_column].alias("id"), F.arrow_udf(_described, "struct<size:long,same:string,signature:binary>")(content).alias("_d")).select("id", "_d.*"), "signatures")
+    described = staged(docs.select(docs[id_column].alias("id"), F.arrow_udf(_described, "struct<size:long,same:string,signature:binary,short:binary>")(content).alias("_d")).select("id", "_d.*"), "signatures")
     full = described.where("size > 0 and id is not null")
-    nodes = staged(full.groupBy("same").agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("size").alias("size")), "nodes")
-    alike = _joined(candidates(nodes), nodes, "signature").withColumn("agreement", F.arrow_udf(_agreement, "double")("signature_a", "signature_b"))
-    pairs = staged(alike.where(F.col("agreement") >= PLAUSIBLE).select("a", "b", "agreement"), "candidates")
+    nodes = staged(full.groupBy("same").agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("short").alias("short")), "nodes")
+    pairs = staged(candidates(nodes), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(docs[id_column].alias("id"), content.alias("text")).join(ends.hint("merge"), "id", "left_semi")
     texts = staged(texts.dropDuplicates(["id"]), "compared")
