@@ -15,6 +15,7 @@ import json
 
 from pyspark.sql import SparkSession
 
+from pairprep.operators.partitioning import rebalance_lines
 from pairprep.plans.feature_job import run_feature_job
 from pairprep.sources.dictionary import load_abbreviations
 from pairprep.sources.dictionary_file import read_dictionary_file
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
         "--rebalance",
         type=int,
         default=None,
-        help="spread lines round-robin over N tasks after the scan (default: the cluster's parallelism)",
+        help="spread lines round-robin over N tasks after the scan (default: as many as read them, but one for every core at least)",
     )
     parser.add_argument("--no-rebalance", action="store_true", help="score lines in the tasks that read them")
     args = parser.parse_args(argv)
@@ -40,10 +41,9 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
     dictionary = load_abbreviations(read_dictionary_file(spark, args.dictionary))
     # A gzip file is read by a single task, so by default lines are spread
     # before the Python scoring, as one large file would otherwise dominate.
-    rebalance = None if args.no_rebalance else (args.rebalance or spark.sparkContext.defaultParallelism)
-    counters = run_feature_job(
-        spark, lines, dictionary, args.results_table, args.errors_table, rebalance=rebalance
-    )
+    if not args.no_rebalance:
+        lines = rebalance_lines(lines, args.rebalance)
+    counters = run_feature_job(spark, lines, dictionary, args.results_table, args.errors_table)
     print(json.dumps(counters))
     return counters
 

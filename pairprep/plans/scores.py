@@ -9,6 +9,7 @@ from pairprep import config
 from pairprep.functions.similarity import jaro_winkler_similarity, trigram_dice_similarity
 from pairprep.functions.text import normalize_text as normalized
 from pairprep.operators import features
+from pairprep.operators.cleaning import clean_records
 from pairprep.operators.partitioning import spread_for_python
 from pairprep.operators.ranking import global_row_number
 from pairprep.plans import common
@@ -93,11 +94,15 @@ def similarity_summary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
 def top_dissimilar_same_city(spark: SparkSession, tables_dir: str, per_city: int = 10) -> DataFrame:
     """Per source city, the least similar address pairs among equal-city pairs.
 
+    Pairs of different cities are left out before anything is cleaned or scored.
     Repeated rows share a dense rank and are dropped after the rank filter,
     which Spark applies per task before the shuffle, so even the busiest
     city sends only a few rows to the window.
     """
-    rows = add_similarities(spark, tables_dir).where(F.col("source_city") == F.col("target_city"))
+    same_city = normalized(F.col("source_city")) == normalized(F.col("target_city"))
+    records = spread_for_python(common.records(spark, tables_dir).where(same_city))
+    rows = clean_records(records, common.dictionary_for_plan(spark, tables_dir))
+    rows = rows.withColumn("address_similarity", trigram_dice_similarity("source_address", "target_address"))
     order = Window.partitionBy("source_city").orderBy("address_similarity", "file_id", "line_no")
     return (
         rows.withColumn("_dr", F.dense_rank().over(order))

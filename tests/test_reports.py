@@ -236,6 +236,9 @@ def test_top_dissimilar_and_duplicates(spark, small):
         for i, r in enumerate(sorted(rows, key=lambda r: (r[6], r[0], r[1]))[:10]):
             expected.add((city, i + 1, r[0], r[1], r[2], r[4], r[6]))
     assert {tuple(r) for r in scores.top_dissimilar_same_city(spark, folder).collect()} == expected
+    plan = scores.top_dissimilar_same_city(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    first = plan.rindex("Filter ")  # the step next to the scan: other cities are never cleaned or scored
+    assert "lower(" in plan[first:] and "EvalPython" not in plan[first:]
     groups = collections.defaultdict(set)
     for r in distinct.values():
         groups[r[2:6]].add((r[0], r[1]))
