@@ -1,18 +1,25 @@
 """A class-based bigram language model (Brown et al.) trained on a corpus.
 
 Every word belongs to a class. A text's probability is that of its classes,
-each given the one before, times that of each word within its class:
-``P(w | v) = P(class w | class v) * P(w | class w)``.
-
-The most frequent words are sorted into classes one by one; all other words
-go there together with those of equal ending. An exchange algorithm moves
-these units from class to class as long as the training text becomes likelier.
-It works on the table of how often each unit follows each other, whose size
-is fixed, while the counts themselves cover all training texts.
-
-Counts of single words stay in Spark. Words that make up a millionth of all
-tokens are at most a million, and are broadcast; the rest are joined. A word
-never seen has a share of its class like a count of ``UNSEEN``.
+each given the word before, times that of each word within its class:
+``P(w | v) = P(class w | start class v) * P(w | class w)``.
+
+Start classes come first: the most frequent words are sorted into classes one
+by one, all other words together with those of equal ending. An exchange
+algorithm moves these units from class to class as long as the training text
+becomes likelier; the table of how often each unit follows each other has a
+fixed size, while its counts cover all training texts.
+
+Then every other word gets a class of its own. Spark counts the start classes
+before each word, and in a few rounds all words move to the class that makes
+these counts likeliest, after which the transitions are counted anew. Leaving
+the start class costs as much as naming one of the classes, so a word seen
+once or twice moves only for a good reason.
+
+Counts and classes of single words stay in Spark. Words that make up a
+millionth of all tokens are at most a million, and are broadcast; the rest are
+joined. A word never seen has the start class of its ending, and a share of it
+like a count of ``UNSEEN``.
 
 A text's tokens are its words (A-Z count as a-z) and one end, so a null or
 empty text has one token.
@@ -27,12 +34,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairprep.llm.remembered import Remembered
 from pairprep.shipping import Shared, ship_by_value
-from pairprep.workspace import staged
+from pairprep.workspace import discard, staged
 
 #: Words that are units of their own, groups of other words by ending, and classes (one more is the end's).
 OWN_UNITS, ENDINGS, CLASSES = 1400, 599, 60
@@ -43,6 +50,8 @@ FREQUENT = 1_000_000
 #: Weight of a class's overall frequency in its transitions.
 PRIOR = 5.0
 SWEEPS = 8
+#: How often all words move to their likeliest class.
+ROUNDS = 3
 REMEMBERED_WORDS = 400_000
 
 END = b""
@@ -94,16 +103,17 @@ class Codes:
 
 @dataclass
 class ClassModel:
-    """What scoring needs; arrays are indexed by the words' numbers."""
+    """What scoring needs; the arrays after ``codes`` are indexed by the words' numbers or by classes."""
 
-    words: DataFrame  # word (hash) and times, all of them
+    words: DataFrame  # word (hash), times and class of all words that are no units of their own
     total: int
     distinct: int
     codes: np.ndarray
+    start_classes: np.ndarray  # what the next word's class depends on
     classes: np.ndarray
     log_times: np.ndarray  # log10(times + UNSEEN); not a number for the endings
     log_size: np.ndarray  # by class: log10 of what the counts in it add up to
-    log_next: np.ndarray  # by class and next class: log10 of the transition
+    log_next: np.ndarray  # by start class and next class: log10 of the transition
 
 
 def exchange(follows: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
@@ -154,22 +164,74 @@ def exchange(follows: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndar
 
 
 def _count_pairs(shared, unit_of: np.ndarray, units: int):
+    """How often units follow each other; a pair's number is ``first * units + second``."""
+
     def count(batches):
         follows = np.zeros(units * units, np.int64)
         for batch in batches:
             for text in batch.column(0):
                 found = unit_of[shared.value.of(tokens(text.as_py()))]
                 np.add.at(follows, np.concatenate(([units - 1], found[:-1])) * units + found, 1)
-        rows = follows.reshape(units, units)
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[u].tobytes() for u in used], pa.binary())], ["unit", "next"])
+        used = np.flatnonzero(follows)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(follows[used])], ["pair", "times"])
 
     return count
 
 
-def _add_up(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(row, np.int64) for row in table["next"].to_pylist())
-    return pa.table({"unit": pa.array([key[0].as_py()], pa.int32()), "next": pa.array([total.tobytes()], pa.binary())})
+def _count_places(shared, start_classes: np.ndarray, own: int):
+    """Where words occur that are no units of their own.
+
+    A place is the start class of the word before and that of the word
+    itself, as ``before * (CLASSES + 1) + itself``.
+    """
+    end = len(start_classes) - ENDINGS - 1
+
+    def count(batches):
+        for batch in batches:
+            hashes, places = [], []
+            for text in batch.column(0):
+                words = tokens(text.as_py())
+                numbers = shared.value.of(words)
+                other = np.flatnonzero((numbers < 0) | (numbers >= own) & (numbers < end))
+                hashes += [word_hash(words[k]) for k in other.tolist()]
+                places.append(_places(start_classes[numbers])[other])
+            columns = [pa.array(hashes, pa.int64()), pa.array(np.concatenate(places or [[]]), pa.int32())]
+            found = pa.table(columns, ["word", "place"]).group_by(["word", "place"]).aggregate([([], "count_all")])
+            yield from found.select(["word", "place", "count_all"]).rename_columns(["word", "place", "times"]).to_batches()
+
+    return count
+
+
+def _places(own: np.ndarray) -> np.ndarray:
+    """The places of a text's tokens, by their start classes; the first follows an end."""
+    return np.append(0, own[:-1]) * (CLASSES + 1) + own
+
+
+def _likeliest_class(places: Column, log_share: np.ndarray) -> Column:
+    """The class in which a word's places (an array of ``place`` and ``times``) are likeliest."""
+
+    def choose(found: pa.Array) -> pa.Array:
+        word = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
+        place, times = (part.to_numpy(zero_copy_only=False) for part in found.flatten().flatten())
+        before, start = np.divmod(place, CLASSES + 1)
+        counts = np.bincount(word * (CLASSES + 1) + before, times, len(found) * (CLASSES + 1))
+        likely = counts.reshape(-1, CLASSES + 1) @ log_share
+        starts = np.zeros(len(found), np.int64)
+        starts[word] = start
+        likely[np.arange(len(found)), starts] += np.log10(CLASSES)
+        likely[:, 0] = -np.inf
+        return pa.array(likely.argmax(axis=1), pa.int32())
+
+    return F.arrow_udf(choose, "int")(places)
+
+
+def _log_tables(table: np.ndarray, times: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of the transitions, and of what each class adds up to with one unseen word in it."""
+    overall = (table.sum(axis=0) + 1) / (table.sum() + CLASSES + 1)
+    log_next = np.log10((table + PRIOR * overall) / (table.sum(axis=1, keepdims=True) + PRIOR))
+    log_size = np.log10(times + UNSEEN * (members + 1))
+    log_size[0] = np.log10(times[0] + UNSEEN)  # the end is alone in its class
+    return log_next, log_size
 
 
 def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
@@ -177,43 +239,58 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"))
     counted = texts.mapInArrow(_count_words, "word long, ending int, times long")
-    words = staged(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times")), "words")
-    endings = words.groupBy("ending").agg(F.sum("times"), F.count(F.lit(1))).toPandas().to_numpy(np.int64).reshape(-1, 3)
-    total, distinct = int(endings[:, 1].sum()), int(endings[:, 2].sum())
-    frequent = words.where(F.col("times") * FREQUENT >= total).toPandas().sort_values(["times", "word"], ascending=[False, True])
+    counts = staged(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times")), "words")
+    total, distinct = (int(n or 0) for n in counts.agg(F.sum("times"), F.count(F.lit(1))).first())
+    frequent = counts.where(F.col("times") * FREQUENT >= total).toPandas().sort_values(["times", "word"], ascending=[False, True])
+    discard(counts)
     frequent = frequent[frequent["word"] != word_hash(END)]
     hashes, times, groups = (frequent[c].to_numpy(np.int64) for c in ("word", "times", "ending"))
     end = len(hashes)  # the end's number comes behind the frequent words'
     codes = np.append(hashes, word_hash(END))
+    shared = Shared(spark, Codes, codes)
 
     # Units: the most frequent words, the endings and the end.
     own = min(OWN_UNITS, end)
     units = own + ENDINGS + 1
     unit_of = np.concatenate((np.arange(own), own + groups[own:], [units - 1], own + np.arange(ENDINGS)[::-1]))
-    shared = Shared(spark, Codes, codes)
-    pairs = texts.mapInArrow(_count_pairs(shared, unit_of, units), "unit int, next binary").groupBy("unit").applyInArrow(_add_up, "unit int, next binary")
-    follows = np.zeros((units, units))
-    for row in pairs.toLocalIterator():
-        follows[row.unit] = np.frombuffer(row.next, np.int64)
+    pairs = texts.mapInArrow(_count_pairs(shared, unit_of, units), "pair int, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    pairs = pairs.toPandas()  # at most units * units
+    follows = np.zeros(units * units)
+    follows[pairs["pair"].to_numpy(np.int64)] = pairs["times"]
+    follows = follows.reshape(units, units)
     of_unit = exchange(follows, CLASSES)
+    start_classes = of_unit[unit_of]
 
-    # What the words of each class add up to: those of an ending without the ones that are their own units.
-    size = np.zeros((units, 2))
-    size[own + endings[:, 0]] = endings[:, 1:]
-    np.subtract.at(size, own + groups[:own], np.stack([times[:own], np.ones(own)], axis=1))
-    size[:own] = np.stack([times[:own], np.ones(own)], axis=1)
-    ends = follows[:, -1].sum()
-    size[own + ending(END)] -= [ends, ends > 0]
-    in_class = np.stack([np.bincount(of_unit, part, CLASSES + 1) for part in size.T])
-    log_size = np.log10(in_class[0] + UNSEEN * (in_class[1] + 1))
-    log_size[0] = np.log10(ends + UNSEEN)  # the end is alone in its class
-
+    # Transitions and sizes by start classes; those of the words that are units stay.
     member = np.eye(CLASSES + 1)[of_unit]
     table = member.T @ follows @ member
-    overall = (table.sum(axis=0) + 1) / (table.sum() + CLASSES + 1)
-    log_next = np.log10((table + PRIOR * overall) / (table.sum(axis=1, keepdims=True) + PRIOR))
+    log_next, log_size = _log_tables(table, table.sum(axis=0), np.zeros(CLASSES + 1))
+    fixed = np.append(np.arange(own), units - 1)
+    fixed_table = member.T @ follows[:, fixed] @ member[fixed]
+    fixed_members = member[fixed].sum(axis=0)
+
+    places = texts.mapInArrow(_count_places(shared, start_classes, own), "word long, place int, times long")
+    places = places.groupBy("word", "place").agg(F.sum("times").alias("times"))
+    words = staged(places.groupBy("word").agg(F.sum("times").alias("times"), F.collect_list(F.struct("place", "times")).alias("places")), "places")
+    for _ in range(ROUNDS):
+        before = words
+        words = staged(before.select("word", "times", "places", _likeliest_class(F.col("places"), log_next - log_size).alias("class")), "classes")
+        discard(before)
+        table, members = fixed_table.copy(), fixed_members.copy()
+        found = words.select("class", F.posexplode("places").alias("at", "found"))
+        found = found.groupBy("class", F.floor(F.col("found.place") / (CLASSES + 1)).cast("int").alias("before"))
+        for row in found.agg(F.sum("found.times").alias("times"), F.count_if(F.col("at") == 0).alias("words")).collect():  # at most classes squared
+            table[row["before"], row["class"]] += row["times"]
+            members[row["class"]] += row["words"]
+        log_next, log_size = _log_tables(table, table.sum(axis=0), members)
+
+    words = words.select("word", "times", "class")
+    classes = start_classes.copy()
+    moved = words.where(F.col("times") * FREQUENT >= total).toPandas().set_index("word")["class"]
+    classes[own:end] = moved.reindex(hashes[own:]).to_numpy()
+    ends = follows[:, -1].sum()
     log_times = np.concatenate((np.log10(np.append(times, ends) + UNSEEN), np.full(ENDINGS, np.nan)))
-    return ClassModel(words, total, distinct, codes, of_unit[unit_of], log_times, log_size, log_next)
+    return ClassModel(words, total, distinct, codes, start_classes, classes, log_times, log_size, log_next)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,7 +301,8 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     """
     spark = docs.sparkSession
     shared = Shared(spark, Codes, model.codes)
-    classes, log_times, log_size, log_next = model.classes, model.log_times, model.log_size, model.log_next
+    start_classes, classes, log_times = model.start_classes, model.classes, model.log_times
+    log_share = model.log_next - model.log_size
     some_trained = model.total > 0
 
     def score(texts: pa.Array) -> pa.Array:
@@ -232,21 +310,31 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
         for text in texts:
             words = tokens(text.as_py())
             numbers = shared.value.of(words)
-            own = classes[numbers]
+            places = _places(start_classes[numbers])
             times = log_times[numbers]
-            rare = np.flatnonzero(np.isnan(times))
-            path = log_next[np.append(0, own[:-1]), own].sum() - log_size[own].sum()
+            is_rare = np.isnan(times)
+            rare = np.flatnonzero(is_rare)
+            path = log_share[places // (CLASSES + 1), classes[numbers]][~is_rare].sum()
             known = len(words) - len(rare) if some_trained else 0
-            found.append((len(words), known, float(np.nansum(times)), float(path), [word_hash(words[k]) for k in rare]))
-        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())))]
+            others = [{"word": word_hash(words[k]), "place": p} for k, p in zip(rare.tolist(), places[rare].tolist())]
+            found.append((len(words), known, float(np.nansum(times)), float(path), others))
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct({"word": pa.int64(), "place": pa.int32()})))
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), kinds)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "times", "path", "rare"])
 
-    scored = F.arrow_udf(score, "struct<n_tokens:long,n_known:long,times:double,path:double,rare:array<long>>")
+    scored = F.arrow_udf(score, "struct<n_tokens:long,n_known:long,times:double,path:double,rare:array<struct<word:long,place:int>>>")
     rows = docs.select(docs[id_column].alias("_id"), scored(F.coalesce(docs[text], F.lit(""))).alias("_s"))
     rows = staged(rows.select("_id", F.monotonically_increasing_id().alias("_row"), "_s.*"), "scored")
-    rare = rows.select("_row", F.explode("rare").alias("word")).join(model.words.select("word", F.col("times").alias("_times")), "word", "left")
+
+    # Rare words: counts and classes by a join; a word never seen has the start class of its ending.
+    words = model.words.select("word", F.col("times").alias("_times"), F.col("class").alias("_class"))
+    rare = rows.select("_row", F.inline("rare")).join(words, "word", "left")
+    before, start = F.floor(F.col("place") / (CLASSES + 1)), F.col("place") % (CLASSES + 1)
+    share = F.get(F.lit(log_share.ravel()), (before * (CLASSES + 1) + F.coalesce("_class", start)).cast("int"))
     added = rare.groupBy("_row").agg(
-        F.count("_times").alias("_known"), F.sum(F.log10(F.coalesce("_times", F.lit(0)) + UNSEEN)).alias("_more")
+        F.count("_times").alias("_known"),
+        F.sum(F.log10(F.coalesce("_times", F.lit(0)) + UNSEEN)).alias("_more"),
+        F.sum(share).alias("_path"),
     )
     log_total = float(np.log10(model.total + UNSEEN * (model.distinct + 1)))
     times = F.col("times") + F.coalesce("_more", F.lit(0.0))
@@ -255,7 +343,7 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
         "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         (times - F.col("n_tokens") * log_total).alias("base_score"),
-        (times + F.col("path")).alias("score"),
+        (times + F.col("path") + F.coalesce("_path", F.lit(0.0))).alias("score"),
     )
 
 

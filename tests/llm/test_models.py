@@ -62,6 +62,59 @@ def test_language_model(spark, sf0001):
     assert (10**model.log_next).sum(axis=1) == pytest.approx(1)  # transitions of each class
 
 
+@pytest.mark.parametrize("frequent", [1_000_000, 1_000])  # with few rare words, and with nearly all of them rare
+def test_language_model_scores_by_hand(spark, sf0001, monkeypatch, frequent):
+    monkeypatch.setattr(class_model, "FREQUENT", frequent)
+    monkeypatch.setattr(class_model, "OWN_UNITS", 200)
+    docs = queries.documents(spark, sf0001)
+    model = class_model.fit_class_model(docs)
+    texts = {r.doc_id: class_model.tokens(r.text or "") for r in docs.collect()}
+    times = Counter(w for words in texts.values() for w in words)
+    numbers = class_model.Codes(model.codes)
+    start = {w: model.start_classes[numbers.of([w])[0]] for w in times}
+    learned = {r["word"]: r["class"] for r in model.words.collect()}
+    final = {w: learned.get(class_model.word_hash(w), start[w]) for w in times}
+    assert len(learned) == len(times) - min(200, len(model.codes) - 1) - 1  # all but the units and the end
+    assert sum(final[w] != start[w] for w in times) > 50
+
+    follows, size, members = Counter(), Counter(), Counter(final.values())
+    for words in texts.values():
+        follows.update((start[v], final[w]) for v, w in zip([class_model.END, *words], words))
+        size.update(final[w] for w in words)
+    before = Counter()
+    for (first, _), n in follows.items():
+        before[first] += n
+    kinds, total = class_model.CLASSES + 1, sum(times.values())
+
+    def likelihood(v: bytes, w: bytes) -> float:
+        overall = (size[final[w]] + 1) / (total + kinds)
+        class_next = (follows[start[v], final[w]] + 5 * overall) / (before[start[v]] + 5)
+        in_class = size[final[w]] + (0.1 * (members[final[w]] + 1) if final[w] else 0.1)
+        return class_next * (times[w] + 0.1) / in_class
+
+    for r in class_model.score_texts(docs, model).collect():
+        words = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(likelihood(v, w)) for v, w in zip([class_model.END, *words], words)))
+
+
+def test_exchange_ends_where_no_single_move_gains():
+    follows = np.random.default_rng(5).poisson(np.random.default_rng(6).gamma(0.3, 8, (13, 13))).astype(float)
+
+    def likelihood(of: np.ndarray) -> float:
+        table = np.zeros((4, 4))
+        np.add.at(table, (of[:, None], of[None, :]), follows)
+        part = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return part(table) - part(table.sum(axis=0)) - part(table.sum(axis=1))
+
+    of = class_model.exchange(follows, 3, sweeps=100)
+    assert of[-1] == 0 and of[:-1].min() > 0
+    for unit in range(12):
+        for other in (1, 2, 3):
+            moved = of.copy()
+            moved[unit] = other
+            assert likelihood(moved) <= likelihood(of) + 1e-5
+
+
 def test_language_model_without_texts(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     model = class_model.fit_class_model(nothing)
