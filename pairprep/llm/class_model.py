@@ -51,10 +51,11 @@ FREQUENT = 1_000_000
 PRIOR = 5.0
 SWEEPS = 8
 #: How often all words move to their likeliest class.
-ROUNDS = 3
+ROUNDS = 2
 REMEMBERED_WORDS = 400_000
 
 END = b""
+PLACE = ["word", "place", "times"]
 
 
 def tokens(text: str) -> list[bytes]:
@@ -196,8 +197,8 @@ def _count_places(shared, start_classes: np.ndarray, own: int):
                 hashes += [word_hash(words[k]) for k in other.tolist()]
                 places.append(_places(start_classes[numbers])[other])
             columns = [pa.array(hashes, pa.int64()), pa.array(np.concatenate(places or [[]]), pa.int32())]
-            found = pa.table(columns, ["word", "place"]).group_by(["word", "place"]).aggregate([([], "count_all")])
-            yield from found.select(["word", "place", "count_all"]).rename_columns(["word", "place", "times"]).to_batches()
+            found = pa.table(columns, PLACE[:2]).group_by(PLACE[:2]).aggregate([([], "count_all")])
+            yield from found.select([*PLACE[:2], "count_all"]).rename_columns(PLACE).to_batches()
 
     return count
 
@@ -207,22 +208,60 @@ def _places(own: np.ndarray) -> np.ndarray:
     return np.append(0, own[:-1]) * (CLASSES + 1) + own
 
 
-def _likeliest_class(places: Column, log_share: np.ndarray) -> Column:
-    """The class in which a word's places (an array of ``place`` and ``times``) are likeliest."""
+def _one_row_a_word(batches):
+    """Words with all their places, from single places in order of the words; a word has as many as there are classes."""
+    rest = None
+    for batch in batches:
+        rest = pa.table([*batch.columns], PLACE) if rest is None else pa.concat_tables([rest, pa.table([*batch.columns], PLACE)])
+        last = np.searchsorted(rest["word"].to_numpy(), rest["word"][-1].as_py())
+        if last:
+            yield _gathered(rest.slice(0, last))
+            rest = rest.slice(last)
+    if rest is not None:
+        yield _gathered(rest)
+
+
+def _gathered(rows: pa.Table) -> pa.RecordBatch:
+    word, place, times = (rows[c].combine_chunks() for c in PLACE)
+    starts = np.append(0, np.flatnonzero(np.diff(word.to_numpy())) + 1)
+    places = pa.ListArray.from_arrays(pa.array(np.append(starts, len(word)), pa.int32()), pa.StructArray.from_arrays([place, times], PLACE[1:]))
+    return pa.RecordBatch.from_arrays([word.take(pa.array(starts)), pa.array(np.add.reduceat(times.to_numpy(), starts)), places], ["word", "times", "places"])
+
+
+def _likeliest(places: pa.Array, log_share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class in which each word's places are likeliest, and its counts by the start class before it."""
+    word = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+    place, times = (part.to_numpy(zero_copy_only=False) for part in places.flatten().flatten())
+    before, start = np.divmod(place, CLASSES + 1)
+    counts = np.bincount(word * (CLASSES + 1) + before, times, len(places) * (CLASSES + 1)).reshape(-1, CLASSES + 1)
+    likely = counts @ log_share
+    starts = np.zeros(len(places), np.int64)
+    starts[word] = start
+    likely[np.arange(len(places)), starts] += np.log10(CLASSES)
+    likely[:, 0] = -np.inf
+    return likely.round(6).argmax(axis=1), counts
+
+
+def _count_transitions(log_share: np.ndarray):
+    """Transitions into the likeliest classes of the words, and how many words each class has."""
+
+    def count(batches):
+        table = np.zeros((CLASSES + 2, CLASSES + 1))  # the last row counts words
+        for batch in batches:
+            chosen, counts = _likeliest(batch.column(0), log_share)
+            table[:-1] += counts.T @ np.eye(CLASSES + 1)[chosen]
+            table[-1] += np.bincount(chosen, minlength=CLASSES + 1)
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(table.ravel()[used].astype(np.int64))], ["cell", "times"])
+
+    return count
 
-    def choose(found: pa.Array) -> pa.Array:
-        word = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy(zero_copy_only=False))
-        place, times = (part.to_numpy(zero_copy_only=False) for part in found.flatten().flatten())
-        before, start = np.divmod(place, CLASSES + 1)
-        counts = np.bincount(word * (CLASSES + 1) + before, times, len(found) * (CLASSES + 1))
-        likely = counts.reshape(-1, CLASSES + 1) @ log_share
-        starts = np.zeros(len(found), np.int64)
-        starts[word] = start
-        likely[np.arange(len(found)), starts] += np.log10(CLASSES)
-        likely[:, 0] = -np.inf
-        return pa.array(likely.argmax(axis=1), pa.int32())
 
-    return F.arrow_udf(choose, "int")(places)
+def _chooser(log_share: np.ndarray):
+    def choose(places: pa.Array) -> pa.Array:
+        return pa.array(_likeliest(places, log_share)[0], pa.int32())
+
+    return choose
 
 
 def _log_tables(table: np.ndarray, times: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +280,7 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
     counted = texts.mapInArrow(_count_words, "word long, ending int, times long")
     counts = staged(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("times").alias("times")), "words")
     total, distinct = (int(n or 0) for n in counts.agg(F.sum("times"), F.count(F.lit(1))).first())
-    frequent = counts.where(F.col("times") * FREQUENT >= total).toPandas().sort_values(["times", "word"], ascending=[False, True])
+    frequent = counts.where(F.col("times") * FREQUENT >= total).toArrow().to_pandas().sort_values(["times", "word"], ascending=[False, True])
     discard(counts)
     frequent = frequent[frequent["word"] != word_hash(END)]
     hashes, times, groups = (frequent[c].to_numpy(np.int64) for c in ("word", "times", "ending"))
@@ -254,9 +293,9 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
     units = own + ENDINGS + 1
     unit_of = np.concatenate((np.arange(own), own + groups[own:], [units - 1], own + np.arange(ENDINGS)[::-1]))
     pairs = texts.mapInArrow(_count_pairs(shared, unit_of, units), "pair int, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    pairs = pairs.toPandas()  # at most units * units
+    pairs = pairs.toArrow()  # at most units * units
     follows = np.zeros(units * units)
-    follows[pairs["pair"].to_numpy(np.int64)] = pairs["times"]
+    follows[pairs["pair"].to_numpy()] = pairs["times"].to_numpy()
     follows = follows.reshape(units, units)
     of_unit = exchange(follows, CLASSES)
     start_classes = of_unit[unit_of]
@@ -270,23 +309,22 @@ def fit_class_model(docs: DataFrame, text: str = "text") -> ClassModel:
     fixed_members = member[fixed].sum(axis=0)
 
     places = texts.mapInArrow(_count_places(shared, start_classes, own), "word long, place int, times long")
-    places = places.groupBy("word", "place").agg(F.sum("times").alias("times"))
-    words = staged(places.groupBy("word").agg(F.sum("times").alias("times"), F.collect_list(F.struct("place", "times")).alias("places")), "places")
+    places = places.groupBy("word", "place").agg(F.sum("times").alias("times")).repartition("word").sortWithinPartitions("word")
+    places = staged(places.mapInArrow(_one_row_a_word, "word long, times long, places array<struct<place:int,times:long>>"), "places")
     for _ in range(ROUNDS):
-        before = words
-        words = staged(before.select("word", "times", "places", _likeliest_class(F.col("places"), log_next - log_size).alias("class")), "classes")
-        discard(before)
-        table, members = fixed_table.copy(), fixed_members.copy()
-        found = words.select("class", F.posexplode("places").alias("at", "found"))
-        found = found.groupBy("class", F.floor(F.col("found.place") / (CLASSES + 1)).cast("int").alias("before"))
-        for row in found.agg(F.sum("found.times").alias("times"), F.count_if(F.col("at") == 0).alias("words")).collect():  # at most classes squared
-            table[row["before"], row["class"]] += row["times"]
-            members[row["class"]] += row["words"]
-        log_next, log_size = _log_tables(table, table.sum(axis=0), members)
-
-    words = words.select("word", "times", "class")
+        log_share = log_next - log_size
+        counted = places.select("places").mapInArrow(_count_transitions(log_share), "cell int, times long")
+        counted = counted.groupBy("cell").agg(F.sum("times").alias("times")).toArrow()  # at most classes squared
+        moved = np.zeros((CLASSES + 2, CLASSES + 1))
+        moved.ravel()[counted["cell"].to_numpy()] = counted["times"].to_numpy()
+        table = fixed_table + moved[:-1]
+        log_next, log_size = _log_tables(table, table.sum(axis=0), fixed_members + moved[-1])
+    likeliest = F.arrow_udf(_chooser(log_share), "int")
+    words = staged(places.select("word", "times", likeliest("places").alias("class")), "classes")
+    discard(places)
+
     classes = start_classes.copy()
-    moved = words.where(F.col("times") * FREQUENT >= total).toPandas().set_index("word")["class"]
+    moved = words.where(F.col("times") * FREQUENT >= total).toArrow().to_pandas().set_index("word")["class"]
     classes[own:end] = moved.reindex(hashes[own:]).to_numpy()
     ends = follows[:, -1].sum()
     log_times = np.concatenate((np.log10(np.append(times, ends) + UNSEEN), np.full(ENDINGS, np.nan)))
@@ -306,7 +344,7 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     some_trained = model.total > 0
 
     def score(texts: pa.Array) -> pa.Array:
-        found = []
+        found, hashes, rare_places = [], [], []
         for text in texts:
             words = tokens(text.as_py())
             numbers = shared.value.of(words)
@@ -314,12 +352,15 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
             times = log_times[numbers]
             is_rare = np.isnan(times)
             rare = np.flatnonzero(is_rare)
-            path = log_share[places // (CLASSES + 1), classes[numbers]][~is_rare].sum()
+            path = np.where(is_rare, 0, log_share[places // (CLASSES + 1), classes[numbers]]).sum()
             known = len(words) - len(rare) if some_trained else 0
-            others = [{"word": word_hash(words[k]), "place": p} for k, p in zip(rare.tolist(), places[rare].tolist())]
-            found.append((len(words), known, float(np.nansum(times)), float(path), others))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct({"word": pa.int64(), "place": pa.int32()})))
-        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), kinds)]
+            hashes += [word_hash(words[k]) for k in rare.tolist()]
+            rare_places.append(places[rare])
+            found.append((len(words), known, float(np.nansum(times)), float(path)))
+        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+        ends = np.cumsum([0, *map(len, rare_places)])
+        others = pa.StructArray.from_arrays([pa.array(hashes, pa.int64()), pa.array(np.concatenate(rare_places), pa.int32())], PLACE[:2])
+        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others))
         return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "times", "path", "rare"])
 
     scored = F.arrow_udf(score, "struct<n_tokens:long,n_known:long,times:double,path:double,rare:array<struct<word:long,place:int>>>")
