@@ -13,7 +13,7 @@ of a group stays underfull for want of documents.
 from __future__ import annotations
 
 import zlib
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,6 @@ from pairprep.workspace import staged
 
 #: Pieces packed together by one task.
 GROUP_PIECES = 20_000
-#: Steps of the local search in a group; documents stay whole and placed wherever it ends.
-SEARCH_STEPS = 3_000
 
 
 def pack_documents(
@@ -127,33 +125,46 @@ def improve(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[lis
 
     The emptiest bin gives away its documents: one moves to a bin with room,
     or one or two of them change places with a smaller one of a fuller bin.
-    The search ends when no bin can be improved, when there are as few bins
-    as their total size needs, or after ``SEARCH_STEPS``.
+    Bins that cannot give are set aside until all are; the search ends when
+    none could since then, or when there are as few bins as their total size
+    needs.
     """
     fill = np.array([sizes[members].sum() for members in bins], np.int64)
     fewest = -(-int(sizes.sum()) // capacity)
     home = np.zeros(len(sizes), np.int64)
     for number, members in enumerate(bins):
         home[members] = number
-    stuck = np.zeros(len(bins), bool)
-    for _ in range(SEARCH_STEPS):
+    stuck, changed = np.zeros(len(bins), bool), False
+    while np.count_nonzero(fill) > fewest:
         open_bins = np.flatnonzero((fill > 0) & (fill < capacity) & ~stuck)
-        if np.count_nonzero(fill) <= fewest or not len(open_bins):
-            break
-        emptiest = int(open_bins[np.argmin(fill[open_bins])])
-        if _give_away(emptiest, bins, home, fill, sizes, capacity):
-            stuck[:] = False
+        if len(open_bins):
+            emptiest = int(open_bins[np.argmin(fill[open_bins])])
+            stuck[emptiest] = not _give_away(emptiest, bins, home, fill, sizes, capacity)
+            changed |= not stuck[emptiest]
+        elif changed:
+            stuck[:], changed = False, False
         else:
-            stuck[emptiest] = True
+            break
     return bins
 
 
+def _choices(members: list[int], sizes: np.ndarray) -> list[tuple[int, ...]]:
+    """One or two members of a bin, larger first, for every total size once."""
+    alike: dict[int, list[int]] = {}
+    for member in sorted(members, key=lambda i: -sizes[i]):
+        alike.setdefault(int(sizes[member]), []).append(member)
+    chosen = {size: (same[0],) for size, same in alike.items()}
+    for one, two in combinations_with_replacement(alike, 2):
+        if one != two or len(alike[one]) > 1:
+            chosen.setdefault(one + two, (alike[one][0], alike[two][-1]))
+    return list(chosen.values())
+
+
 def _give_away(giver: int, bins: list[list[int]], home: np.ndarray, fill: np.ndarray, sizes: np.ndarray, capacity: int) -> bool:
     room = capacity - fill
     taking = (fill >= fill[giver]) & (room > 0)
     taking[giver] = False
-    members = sorted(bins[giver], key=lambda i: -sizes[i])
-    for given in [*((m,) for m in members), *combinations(members, 2)]:
+    for given in _choices(bins[giver], sizes):
         size = int(sizes[list(given)].sum())
         fits = np.flatnonzero(taking & (room >= size))
         if len(fits):

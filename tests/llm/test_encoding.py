@@ -121,3 +121,22 @@ def test_conversations_read_back(spark):
         assert chat.read_turns(r.formatted) == turns and r.n_turns == len(turns)
         assert chat.loss_text(r.formatted, np.array(r.starts), r.loss) == "".join(t for role, t in turns if role == "assistant")
     assert chat.format_conversations(frame.where("false"), path("byte_bpe_50k.json")).count() == 0
+
+
+def test_packing_search_ends_only_where_nothing_improves():
+    sizes = np.random.default_rng(3).integers(1000, 2001, 1500)
+    bins = packing.improve(packing.best_fit(sizes, 4096), sizes, 4096)
+    assert sorted(i for members in bins for i in members) == list(range(len(sizes)))
+    fill = np.array([sizes[members].sum() for members in bins])
+    assert fill.max() <= 4096 and np.count_nonzero(fill) < len(packing.best_fit(sizes, 4096))
+    for number in np.flatnonzero((fill > 0) & (fill < 4096)):
+        fuller = (fill >= fill[number]) & (np.arange(len(bins)) != number)
+        for item in bins[number]:
+            assert not (fuller & (fill + sizes[item] <= 4096)).any()  # no move
+            for other in np.flatnonzero(fuller):
+                back = sizes[bins[other]]
+                assert not ((back < sizes[item]) & (fill[other] + sizes[item] - back <= 4096)).any()  # no exchange
+
+
+def test_packing_tries_equal_sizes_once():
+    assert packing._choices([0, 1, 2, 3], np.array([5, 5, 5, 7])) == [(3,), (0,), (3, 2), (0, 2)]
