@@ -5,6 +5,8 @@ from pairprep.functions.parsing import error_reason, field_count, split_fields
 from pairprep.functions.similarity import (
     jaro_winkler,
     jaro_winkler_similarity,
+    number_dice,
+    number_dice_similarity,
     trigram_dice,
     trigram_dice_similarity,
 )
@@ -18,6 +20,8 @@ __all__ = [
     "jaro_winkler",
     "jaro_winkler_similarity",
     "normalize_text",
+    "number_dice",
+    "number_dice_similarity",
     "split_fields",
     "split_tokens",
     "strip_whitespace",

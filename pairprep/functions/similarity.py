@@ -14,6 +14,7 @@ scored twice.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pandas as pd
@@ -59,6 +60,20 @@ def trigram_dice(a: str | None, b: str | None, memo: dict | None = None) -> floa
     return 2.0 * shared / total
 
 
+def number_dice(a: str | None, b: str | None) -> float | None:
+    """Sorensen-Dice over the multisets of numbers of two strings.
+
+    A number is a longest run of the digits 0-9, compared as text ('07' is not
+    '7'). Equal multisets score 1.0, two empty ones too.
+    """
+    if a is None or b is None:
+        return None
+    numbers_a, numbers_b = (Counter(re.findall("[0-9]+", text)) for text in (a, b))
+    if numbers_a == numbers_b:
+        return 1.0
+    return 2.0 * (numbers_a & numbers_b).total() / (numbers_a.total() + numbers_b.total())
+
+
 def jaro_winkler(a: str | None, b: str | None) -> float | None:
     """Jaro similarity with the Winkler prefix boost (scale 0.1, prefix <= 4).
 
@@ -123,6 +138,11 @@ def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaro_winkler(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+@F.pandas_udf(T.DoubleType())
+def _number_dice_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([number_dice(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
 def trigram_dice_similarity(a: Column | str, b: Column | str) -> Column:
     """Column of ``trigram_dice(a, b)``; null when either side is null."""
     return _dice_udf.asNondeterministic()(a, b)
@@ -131,3 +151,8 @@ def trigram_dice_similarity(a: Column | str, b: Column | str) -> Column:
 def jaro_winkler_similarity(a: Column | str, b: Column | str) -> Column:
     """Column of ``jaro_winkler(a, b)``; null when either side is null."""
     return _jaro_winkler_udf.asNondeterministic()(a, b)
+
+
+def number_dice_similarity(a: Column | str, b: Column | str) -> Column:
+    """Column of ``number_dice(a, b)``; null when either side is null."""
+    return _number_dice_udf.asNondeterministic()(a, b)

@@ -70,18 +70,20 @@ def run_feature_job(
     errors_table: str,
     staging: str | None = None,
     rebalance: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> dict[str, int]:
     """Run the whole job and return its counters.
 
     Both tables must exist; their rows are replaced (never appended) and
     they are never created. Returns ``input_records``, ``correct_records``
-    and ``wrong_records``.
+    and ``wrong_records``. Columns of ``lines`` named in ``keep`` reach those
+    tables that have them.
     """
     for table in (results_table, errors_table):
         if not spark.catalog.tableExists(table):
             raise ValueError(f"table {table} does not exist; the job never creates it")
     staging = staging or new_folder(spark, "feature-job-staging")
-    rows, observation = feature_rows(lines, dictionary, rebalance=rebalance)
+    rows, observation = feature_rows(lines, dictionary, keep, rebalance)
     stage_features(rows, staging)
     counters = {k: int(v) for k, v in observation.get.items()}
     schema = rows.schema

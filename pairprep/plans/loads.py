@@ -41,7 +41,7 @@ RESULTS_WITH_KEY = T.StructType(
 ERRORS_ONLY = T.StructType([T.StructField("error", T.StringType()), T.StructField("line", T.StringType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -52,7 +52,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     """The load log: (run, attempt, file_id) of every commit."""
-    return _read_or_empty(spark, f"{root}/load_log", LOG_SCHEMA)
+    return read_or_empty(spark, f"{root}/load_log", LOG_SCHEMA)
 
 
 def load_run(
@@ -93,7 +93,7 @@ def committed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Rows of ``table`` ('results' or 'errors') that a run has committed."""
     attempts = loaded_files(spark, root).select("attempt").distinct()
     schema = RESULTS_WITH_KEY if table == "results" else ERRORS_ONLY
-    rows = _read_or_empty(spark, f"{root}/{table}", T.StructType(schema.fields + [T.StructField("attempt", T.StringType())]))
+    rows = read_or_empty(spark, f"{root}/{table}", T.StructType(schema.fields + [T.StructField("attempt", T.StringType())]))
     return rows.join(attempts, "attempt", "left_semi").drop("attempt")
 
 
@@ -144,7 +144,7 @@ def upsert_deliveries(
     wanted = current_deliveries(manifest).unionByName(unlisted.withColumn("path", F.lit(None).cast("string")))
     if file_ids is not None:
         wanted = wanted.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
-    present = _read_or_empty(spark, table_path, UPSERT_SCHEMA).where("line_no is null").select("file_id")
+    present = read_or_empty(spark, table_path, UPSERT_SCHEMA).where("line_no is null").select("file_id")
     changed = wanted.join(present, "file_id", "left_anti").checkpoint()
     rows, _ = feature_rows(lines.join(changed, "file_id"), dictionary, keep=("path", *KEY))
     valid = rows.where(F.col("status") == config.STATUS_RECORD).select(*KEY, *RESULT_COLUMNS, "path")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairprep import config
-from pairprep.functions.similarity import jaro_winkler_similarity, trigram_dice_similarity
+from pairprep.functions.similarity import jaro_winkler_similarity, number_dice_similarity, trigram_dice_similarity
 from pairprep.functions.text import normalize_text as normalized
 from pairprep.operators import features
 from pairprep.operators.cleaning import clean_records
@@ -39,6 +39,16 @@ def add_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.scored(spark, tables_dir).select("file_id", "line_no", *FIELDS, *SCORES)
 
 
+def number_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the two cleaned addresses of each valid line hold the same numbers.
+
+    Addresses of neighbouring houses share nearly all trigrams; their numbers
+    tell them apart.
+    """
+    score = number_dice_similarity("source_address", "target_address")
+    return common.cleaned(spark, tables_dir).select("file_id", "line_no", score.alias("number_similarity"))
+
+
 def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submitted records cleaned and scored."""
     pairs = candidate_pairs(spark, tables_dir).select("pair_id", *FIELDS)

@@ -16,11 +16,21 @@ def create_table(
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:
-    """Replace every row of ``table`` with the rows of ``df``; never create it.
+    """Replace every row of ``table`` with the rows of ``df``; never create it."""
+    _insert(df, table, overwrite=True)
+
+
+def append_to_table(df: DataFrame, table: str) -> None:
+    """Add the rows of ``df`` to those of ``table``; never create it."""
+    _insert(df, table, overwrite=False)
+
+
+def _insert(df: DataFrame, table: str, overwrite: bool) -> None:
+    """Write ``df`` into an existing table.
 
     Columns are matched by name, whatever their order in ``df``. A missing
     table, or a frame lacking one of its columns, fails before anything is
-    written. An empty frame empties the table.
+    written. An empty frame that overwrites empties the table.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
@@ -29,4 +39,4 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"rows for {table} lack columns {missing}")
-    df.select(*columns).write.insertInto(table, overwrite=True)
+    df.select(*columns).write.insertInto(table, overwrite=overwrite)
