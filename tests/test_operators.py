@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pairprep.functions.similarity import trigram_dice
 from pairprep.operators.graph import connected_components
 from pairprep.operators.ranking import global_row_number
-from pairprep.operators.simjoin import numbered_trigrams, similar_pairs
+from pairprep.operators.simjoin import most_similar, numbered_trigrams, similar_links, similar_pairs
 
 
 def test_global_row_number_follows_total_order(spark):
@@ -62,3 +62,38 @@ def test_similarity_join_equals_all_pairs(spark):
                     if s >= threshold:
                         expected.add((c, addrs[i], addrs[j], s))
         assert got == expected, threshold
+
+
+def test_large_group_is_joined_in_tiles(spark):
+    rnd = random.Random(5)
+    items = [("hot", f"{n} {rnd.choice(['elm', 'oak'])} street") for n in rnd.sample(range(100, 1000), 250)]
+    items += [("hot", "long way " * 12 + str(n)) for n in range(8)] + [("b", "12 elm street"), ("b", "13 elm street"), ("b", "x")]
+    df = spark.createDataFrame([(c, a, n % 3 == 0) for n, (c, a) in enumerate(items)], "city string, address string, asked boolean")
+    pairs = {}
+    for x, (city, a) in enumerate(items):
+        for y, (other, b) in enumerate(items):
+            if city == other and a < b and (score := trigram_dice(a, b)) >= 0.8:
+                pairs[city, a, b] = (score, x % 3 == 0, y % 3 == 0)
+    known = spark.createDataFrame([*list(pairs)[::7], ("hot", "not there", "12 elm street")], "city string, address_a string, address_b string")
+    rows = similar_pairs(df, "city", "address", 0.8, known=known, block=1000).collect()
+    assert {tuple(r) for r in rows} == {(*p, pairs[p][0], n % 7 == 0) for n, p in enumerate(pairs)}
+    assert len(rows) == len(pairs)
+
+    best = {}
+    for (city, a, b), (score, a_asked, b_asked) in pairs.items():
+        if a_asked != b_asked:
+            asked, other = (a, b) if a_asked else (b, a)
+            best[city, asked] = min(best.get((city, asked), (0, "")), (-score, other))
+    got = most_similar(df, "city", "address", 0.8, "asked", block=1000).collect()
+    assert {(r.city, r.address): (-r.similarity, r.most_similar) for r in got} == best
+
+    links = similar_links(df, "city", "address", 0.8, block=1000).collect()
+    assert len(links) < len(pairs)
+    number = {item: n for n, item in enumerate(items)}
+    vertices = spark.range(len(items))
+
+    def components(ends):
+        edges = spark.createDataFrame([(number[c, a], number[c, b]) for c, a, b in ends], "src long, dst long")
+        return {tuple(r) for r in connected_components(vertices, edges).collect()}
+
+    assert components(tuple(r) for r in links) == components(pairs)
