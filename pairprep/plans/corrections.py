@@ -26,6 +26,11 @@ SLOTS = 64
 #: Scores closer than this are equal.
 TIE = 1e-9
 
+#: A token is common if at least one in so many addresses holds it; so there are at most some thousands.
+COMMON_ONE_IN = 1_000
+#: Addresses whose tokens one task weighs or sums up.
+ADDRESSES_PER_TASK = 200_000
+
 LEVELS = range(3)
 ROUNDS = 100
 
@@ -141,6 +146,24 @@ def token_counts(source: str, target: str) -> list[tuple[str, int, int]]:
     return [(token, a[token], b[token]) for token in a | b]
 
 
+def _tasks(tokens: DataFrame, addresses: int) -> int:
+    """As many tasks as keep what each of them holds the same, however many addresses there are."""
+    return max(tokens.sparkSession.sparkContext.defaultParallelism, addresses // ADDRESSES_PER_TASK)
+
+
+def with_weights(tokens: DataFrame, weights: DataFrame, addresses: int) -> DataFrame:
+    """``tokens`` with the ``weight`` of each; rows without a token have none.
+
+    A token that many addresses hold would bring all its rows into one task, so
+    the weights of these few are sent to all tasks and only the others joined.
+    """
+    common = weights.where(F.col("weight") <= F.log(F.lit(float(COMMON_ONE_IN))))
+    looked_up = tokens.join(F.broadcast(common), "token", "left")
+    tasks = _tasks(tokens, addresses)
+    rare = looked_up.where("weight is null and token is not null").drop("weight").repartition(tasks, "token").join(weights, "token")
+    return looked_up.where("weight is not null or token is null").unionByName(rare)
+
+
 def rare_token_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine of the two addresses' tokens, in which rare tokens weigh more.
 
@@ -163,7 +186,8 @@ def rare_token_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     holding = F.sum((F.col("a") > 0).cast("int") + (F.col("b") > 0).cast("int"))
     weights = tokens.where("token is not null").groupBy("token").agg(F.log(F.lit(float(addresses)) / holding).alias("weight"))
     a, b = F.col("a") * F.col("weight"), F.col("b") * F.col("weight")
-    sums = tokens.join(weights, "token", "left").groupBy("row", "file_id", "line_no").agg(
+    weighted = with_weights(tokens, staged(weights, "weights"), addresses).repartition(_tasks(tokens, addresses), "row")
+    sums = weighted.groupBy("row", "file_id", "line_no").agg(
         F.coalesce(F.bool_and(F.col("a") == F.col("b")), F.lit(True)).alias("same"),
         F.sum(a * b).alias("ab"),
         F.sqrt(F.sum(a * a)).alias("length_a"),

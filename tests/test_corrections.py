@@ -4,6 +4,7 @@ import collections
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairprep.functions.similarity import jaro_winkler, trigram_dice
 from pairprep.plans import backfill, corrections, entities, labels
@@ -157,3 +158,14 @@ def test_monthly_backfill(spark, small):
         counts[2] += status == "error"
     got = {r.month: list(r[1:]) for r in backfill.monthly_backfill(spark, folder).collect()}
     assert got == {month: [*c, c[1], c[2]] for month, c in expected.items()}
+
+
+def test_common_tokens_do_not_gather_in_one_task(spark):
+    addresses = 8000
+    tokens = spark.range(addresses).selectExpr("id as row", "explode(array('street', string(id), null)) as token")
+    weights = spark.range(addresses).selectExpr("string(id) as token", "ln(8000D) as weight").unionByName(spark.sql("select 'street' as token, 0D as weight"))
+    found = corrections.with_weights(tokens, weights, addresses)
+    by_token = {r.token: (r.n, r.weight) for r in found.groupBy("token").agg(F.count("*").alias("n"), F.max("weight").alias("weight")).collect()}
+    assert by_token == {None: (addresses, None), "street": (addresses, 0.0)} | {str(n): (1, pytest.approx(math.log(addresses))) for n in range(addresses)}
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < addresses
