@@ -28,16 +28,17 @@ empty text has one token.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairprep.llm.remembered import Remembered
+from pairprep.llm.word_keys import WHITE_SPACE, word_keys
 from pairprep.shipping import Shared, ship_by_value
 from pairprep.workspace import discard, staged
 
@@ -50,12 +51,15 @@ FREQUENT = 1_000_000
 #: Weight of a class's overall frequency in its transitions.
 PRIOR = 5.0
 SWEEPS = 8
+#: Bytes of text whose words are numbered at once.
+BLOCK_BYTES = 4 << 20
 #: How often all words move to their likeliest class.
 ROUNDS = 2
-REMEMBERED_WORDS = 400_000
 
 END = b""
 PLACE = ["word", "place", "times"]
+#: How many places there are.
+PLACES = (CLASSES + 1) ** 2
 
 
 def tokens(text: str) -> list[bytes]:
@@ -71,35 +75,69 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
+@dataclass
+class Block:
+    """The tokens of some texts, in which each distinct word is held once; the first is the end."""
+
+    words: list[bytes]
+    token: np.ndarray  # which of the words each token is
+    ends: np.ndarray  # where the end of each text stands
+
+    def texts(self) -> Iterator[slice]:
+        """The tokens of each text."""
+        return map(slice, [0, *(self.ends[:-1] + 1).tolist()], (self.ends + 1).tolist())
+
+
+def blocks(texts: pa.Array) -> Iterator[Block]:
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_buffer().to_pybytes())
+        size += len(held[-1])
+        if size >= BLOCK_BYTES:
+            yield _block(held)
+            held, size = [], 0
+    if held:
+        yield _block(held)
+
+
+def _block(texts: list[bytes]) -> Block:
+    data = b"\n".join(texts).lower()
+    starts, ends, keys = word_keys(data, WHITE_SPACE)
+    word, distinct = pd.factorize(keys)
+    first = np.empty(len(distinct), np.int64)
+    first[word[::-1]] = np.arange(len(keys))[::-1]
+    after = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))  # words up to each text's end
+    words = [END, *map(data.__getitem__, map(slice, starts[first].tolist(), ends[first].tolist()))]
+    return Block(words, np.insert(word + 1, after, 0), after + np.arange(len(texts)))
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(word_hash, words), np.int64, len(words))
+
+
 def _count_words(batches):
     for batch in batches:
-        seen: Counter = Counter()
-        for text in batch.column(0):
-            seen.update(tokens(text.as_py()))
-        hashes, endings = map(word_hash, seen), map(ending, seen)
-        columns = [pa.array(hashes, pa.int64()), pa.array(endings, pa.int32()), pa.array(seen.values(), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "times"])
+        for block in blocks(batch.column(0)):
+            seen = np.bincount(block.token, minlength=len(block.words))
+            columns = [pa.array(word_hashes(block.words)), pa.array([*map(ending, block.words)], pa.int32()), pa.array(seen, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "ending", "times"])
 
 
 class Codes:
     """Numbers for words: the frequent ones' own, then one for each ending."""
 
     def __init__(self, frequent: np.ndarray):
-        self.frequent = frequent
-
-    def __getstate__(self) -> dict:
-        return {"frequent": self.frequent}
-
-    def __getattr__(self, name: str):
-        if name != "known":
-            raise AttributeError(name)
-        number = {h: k for k, h in enumerate(self.frequent.tolist())}
-        self.known = Remembered(lambda word: number.get(word_hash(word), -1 - ending(word)), REMEMBERED_WORDS)
-        return self.known
+        self.number = np.argsort(frequent)
+        self.frequent = frequent[self.number]
 
-    def of(self, words: list[bytes]) -> np.ndarray:
+    def of(self, words: list[bytes], hashes: np.ndarray | None = None) -> np.ndarray:
         """The words' numbers; those of endings are negative, as they index from the end."""
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        hashes = word_hashes(words) if hashes is None else hashes
+        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        numbers = self.number[at]
+        others = np.flatnonzero(self.frequent[at] != hashes)
+        numbers[others] = [-1 - ending(words[k]) for k in others.tolist()]
+        return numbers
 
 
 @dataclass
@@ -170,8 +208,8 @@ def _count_pairs(shared, unit_of: np.ndarray, units: int):
     def count(batches):
         follows = np.zeros(units * units, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                found = unit_of[shared.value.of(tokens(text.as_py()))]
+            for block in blocks(batch.column(0)):
+                found = unit_of[shared.value.of(block.words)][block.token]
                 np.add.at(follows, np.concatenate(([units - 1], found[:-1])) * units + found, 1)
         used = np.flatnonzero(follows)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(follows[used])], ["pair", "times"])
@@ -189,22 +227,20 @@ def _count_places(shared, start_classes: np.ndarray, own: int):
 
     def count(batches):
         for batch in batches:
-            hashes, places = [], []
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                numbers = shared.value.of(words)
-                other = np.flatnonzero((numbers < 0) | (numbers >= own) & (numbers < end))
-                hashes += [word_hash(words[k]) for k in other.tolist()]
-                places.append(_places(start_classes[numbers])[other])
-            columns = [pa.array(hashes, pa.int64()), pa.array(np.concatenate(places or [[]]), pa.int32())]
-            found = pa.table(columns, PLACE[:2]).group_by(PLACE[:2]).aggregate([([], "count_all")])
-            yield from found.select([*PLACE[:2], "count_all"]).rename_columns(PLACE).to_batches()
+            for block in blocks(batch.column(0)):
+                hashes = word_hashes(block.words)
+                numbers = shared.value.of(block.words, hashes)
+                other = (numbers < 0) | (numbers >= own) & (numbers < end)
+                found = block.token * PLACES + _places(start_classes[numbers][block.token])
+                found, times = np.unique(found[other[block.token]], return_counts=True)
+                word, place = np.divmod(found, PLACES)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[word]), pa.array(place, pa.int32()), pa.array(times, pa.int64())], PLACE)
 
     return count
 
 
 def _places(own: np.ndarray) -> np.ndarray:
-    """The places of a text's tokens, by their start classes; the first follows an end."""
+    """The places of the tokens of whole texts, by their start classes; the first follows an end."""
     return np.append(0, own[:-1]) * (CLASSES + 1) + own
 
 
@@ -344,23 +380,24 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     some_trained = model.total > 0
 
     def score(texts: pa.Array) -> pa.Array:
-        found, hashes, rare_places = [], [], []
-        for text in texts:
-            words = tokens(text.as_py())
-            numbers = shared.value.of(words)
-            places = _places(start_classes[numbers])
-            times = log_times[numbers]
+        found, rare_hashes, rare_places = [], [], []
+        for block in blocks(texts):
+            hashes = word_hashes(block.words)
+            numbers = shared.value.of(block.words, hashes)
+            places = _places(start_classes[numbers][block.token])
+            times = log_times[numbers][block.token]
             is_rare = np.isnan(times)
-            rare = np.flatnonzero(is_rare)
-            path = np.where(is_rare, 0, log_share[places // (CLASSES + 1), classes[numbers]]).sum()
-            known = len(words) - len(rare) if some_trained else 0
-            hashes += [word_hash(words[k]) for k in rare.tolist()]
-            rare_places.append(places[rare])
-            found.append((len(words), known, float(np.nansum(times)), float(path)))
-        columns = [pa.array(c, kind) for c, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-        ends = np.cumsum([0, *map(len, rare_places)])
-        others = pa.StructArray.from_arrays([pa.array(hashes, pa.int64()), pa.array(np.concatenate(rare_places), pa.int32())], PLACE[:2])
-        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others))
+            times[is_rare] = 0
+            path = np.where(is_rare, 0, log_share[places // (CLASSES + 1), classes[numbers][block.token]])
+            for text in block.texts():
+                size, rare = text.stop - text.start, int(np.count_nonzero(is_rare[text]))
+                found.append((size, size - rare if some_trained else 0, float(times[text].sum()), float(path[text].sum()), rare))
+            rare_hashes.append(hashes[block.token[is_rare]])
+            rare_places.append(places[is_rare])
+        *values, rare = zip(*found)
+        columns = [pa.array(c, kind) for c, kind in zip(values, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+        others = pa.StructArray.from_arrays([pa.array(np.concatenate(rare_hashes), pa.int64()), pa.array(np.concatenate(rare_places), pa.int32())], PLACE[:2])
+        columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *rare]), pa.int32()), others))
         return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "times", "path", "rare"])
 
     scored = F.arrow_udf(score, "struct<n_tokens:long,n_known:long,times:double,path:double,rare:array<struct<word:long,place:int>>>")

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,12 @@ def test_pipeline_keeps_the_columns_and_packs_what_is_left(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+@pytest.mark.parametrize("together", [4 << 20, 10])
+def test_blocks_hold_the_tokens_of_each_text(monkeypatch, together):
+    monkeypatch.setattr(class_model, "BLOCK_BYTES", together)
+    texts = ["", "b A b", " \n", "É é\x85x \x1f y", "a", ""]
+    found = [[block.words[k] for k in block.token[text]] for block in class_model.blocks(pa.array(texts)) for text in block.texts()]
+    assert found == [class_model.tokens(text) for text in texts]
+    assert not list(class_model.blocks(pa.array([], pa.string())))
