@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import sys
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from pairprep.llm.remembered import Remembered
 from pairprep.shipping import Shared, ship_by_value
 
-#: Slices a Python process remembers, and the characters scanned together.
+#: Slices a Python process remembers, the characters scanned together, and the bytes returned together.
 REMEMBERED_SLICES = 200_000
 SCANNED_CHARS = 500_000
+DECODED_BYTES = 1 << 20
 #: Characters that one stretch of the scan advances through.
 STRETCH = 128
 
@@ -211,19 +213,24 @@ def as_lists(bpe: ByteBpe, ids: list[np.ndarray]) -> pa.Array:
 
 
 def encode_bytes(shared, text: Column) -> Column:
-    """``ids`` and ``ends`` (the byte offset where each token ends) of each text; both empty for null or empty."""
+    """``ids`` and ``ends`` (the byte offset where each token ends) of each text; both empty for null or empty.
+
+    What is scanned together is returned at once, so a task never holds the ids of all texts it was sent.
+    """
 
     @F.arrow_udf("struct<ids:array<int>,ends:array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe, parts, batch, size = shared.value, [], [], 0
-        for text in texts:
-            batch.append(text.as_py())
-            size += len(batch[-1])
-            if size >= SCANNED_CHARS:
-                parts.append(as_lists(bpe, bpe.encode(batch)))
-                batch, size = [], 0
-        parts.append(as_lists(bpe, bpe.encode(batch) if batch else []))
-        return pa.concat_arrays(parts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = shared.value
+        for texts in batches:
+            scanned, size = [], 0
+            for text in texts:
+                scanned.append(text.as_py())
+                size += len(scanned[-1])
+                if size >= SCANNED_CHARS:
+                    yield as_lists(bpe, bpe.encode(scanned))
+                    scanned, size = [], 0
+            if scanned:
+                yield as_lists(bpe, bpe.encode(scanned))
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -232,11 +239,18 @@ def decode_bytes(shared, ids: Column, ends: Column) -> Column:
     """The bytes that tokens of :func:`encode_bytes` stand for."""
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(*((column.offsets.to_numpy(), column.values.to_numpy()) for column in (ids, ends)))
-        offsets, values = rows
-        bounds = list(zip(offsets[0], offsets[0][1:]))
-        return pa.array([shared.value.decode(values[0][a:b], values[1][a:b].astype(np.int64)) for a, b in bounds], pa.binary())
+    def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, ends in batches:
+            offsets, tokens, places = ids.offsets.to_numpy(), ids.values.to_numpy(), ends.values.to_numpy()
+            texts, size = [], 0
+            for a, b in zip(offsets, offsets[1:]):
+                texts.append(shared.value.decode(tokens[a:b], places[a:b].astype(np.int64)))
+                size += len(texts[-1])
+                if size >= DECODED_BYTES:
+                    yield pa.array(texts, pa.binary())
+                    texts, size = [], 0
+            if texts:
+                yield pa.array(texts, pa.binary())
 
     return decode(ids, ends)
 

@@ -140,3 +140,12 @@ def test_packing_search_ends_only_where_nothing_improves():
 
 def test_packing_tries_equal_sizes_once():
     assert packing._choices([0, 1, 2, 3], np.array([5, 5, 5, 7])) == [(3,), (0,), (3, 2), (0, 2)]
+
+
+def test_byte_bpe_returns_texts_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SCANNED_CHARS", 50)
+    monkeypatch.setattr(byte_bpe, "DECODED_BYTES", 30)
+    shared = byte_bpe.load_ranks(spark, path("byte_bpe_multi_50k.tiktoken"))
+    encoded = documents(spark).coalesce(1).select("doc_id", byte_bpe.encode_bytes(shared, F.col("text")).alias("t"))
+    decoded = encoded.select("doc_id", byte_bpe.decode_bytes(shared, F.col("t.ids"), F.col("t.ends")).alias("data")).collect()
+    assert {r.doc_id: bytes(r.data).decode() for r in decoded} == {i: t or "" for i, t in enumerate(TEXTS)}
