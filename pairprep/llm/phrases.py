@@ -25,10 +25,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairprep.llm.word_keys import BLOCK_BYTES, longer, mixed, word_keys
+from pairprep.llm.word_keys import longer, mixed, word_keys
 from pairprep.shipping import ship_by_value
 from pairprep.workspace import discard, new_folder, staged
 
+#: Bytes of text of a language whose phrases are counted at once.
+BLOCK_BYTES = 1 << 20
 SLOT_BITS = 24
 NEVER = 255
 #: Occurrences combined before they are sent on.

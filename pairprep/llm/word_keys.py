@@ -10,7 +10,7 @@ import pyarrow as pa
 from pairprep.shipping import ship_by_value
 
 #: Bytes of text hashed at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 BASE, STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
 WHITE_SPACE = np.zeros(256, np.uint8)

@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pairprep.llm import similar_sets, word_keys
@@ -60,3 +62,12 @@ def test_similar_documents(spark, monkeypatch, block):
 
 def test_no_documents(spark):
     assert similar_sets.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(random.Random(n).choices(WORDS, k=300)) for n in range(2000)])
+    word_keys._powers.cache_clear()
+    tracemalloc.start()
+    assert sum(len(found) > 0 for found in word_keys.shingle_sets(texts, 5)) == len(texts)
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
