@@ -1,11 +1,15 @@
 """Column functions against their plain-Python statements."""
 
+import math
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairprep import config
+from pairprep.functions import similarity
 from pairprep.functions import (
     drop_trailing_cr,
     expand_tokens,
@@ -132,3 +136,14 @@ def test_expand_tokens_one_pass_and_empty_key(spark):
 def test_empty_mapping_is_identity(spark):
     df = spark.createDataFrame([("Main  Rd ",)], "v string")
     assert df.select(expand_tokens(F.col("v"), {}).alias("x")).first().x == "Main  Rd "
+
+
+@pytest.mark.parametrize("together", [1 << 20, 5])
+def test_trigrams_of_many_pairs_count_as_those_of_each(monkeypatch, together):
+    monkeypatch.setattr(similarity, "COUNTED_CHARS", together)
+    choose = random.Random(1)
+    texts = [None if choose.random() < 0.1 else "".join(choose.choices("ab\U0001f600", k=choose.randrange(9))) for _ in range(1200)]
+    pairs = list(zip(texts[::2], texts[1::2]))
+    for some in (pairs, [("", "a")], []):
+        found = similarity.trigram_dices([a for a, _ in some], [b for _, b in some]).tolist()
+        assert [None if math.isnan(score) else score for score in found] == [trigram_dice(a, b) for a, b in some]
