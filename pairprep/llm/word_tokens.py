@@ -25,6 +25,7 @@ from pairprep.shipping import Shared, ship_by_value
 #: Chunks a Python process remembers before it starts anew.
 REMEMBERED_CHUNKS = 300_000
 WORD_END = "</w>"
+MARKS = string.punctuation.encode()
 
 
 class WordTokenizer:
@@ -37,7 +38,7 @@ class WordTokenizer:
         return {"definition": self.definition}
 
     def __getattr__(self, name: str):
-        if name not in ("tokenizer", "model", "letters", "whole", "merged", "known_ids", "known_counts"):
+        if name not in ("tokenizer", "model", "letters", "whole", "known_ids", "known_counts"):
             raise AttributeError(name)
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.no_truncation()
@@ -46,7 +47,6 @@ class WordTokenizer:
         self.whole = whole_tokens(self.tokenizer)
         latin = filter(str.isalpha, map(chr, range(128, 256)))
         self.letters = {ord(c): "".join(self._split(c)) for c in latin if c == c.lower()}
-        self.merged = Remembered(lambda word: pack(t.id for t in self.model.tokenize(word)), 100_000)
         self.known_ids = Remembered(self.chunk_ids, REMEMBERED_CHUNKS)
         self.known_counts = Remembered(lambda chunk: len(self.chunk_ids(chunk)) // 4, REMEMBERED_CHUNKS)
         return getattr(self, name)
@@ -56,7 +56,14 @@ class WordTokenizer:
         normal = self.tokenizer.normalizer.normalize_str(text)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def _word_ids(self, word: str) -> bytes:
+        return self.whole.get(word) or pack([t.id for t in self.model.tokenize(word)])
+
     def chunk_ids(self, chunk: bytes) -> bytes:
+        word = chunk.rstrip(MARKS)
+        if word.isalpha():  # most chunks: ASCII letters, and marks behind them
+            ids = self._word_ids(word.lower().decode())
+            return ids if len(word) == len(chunk) else ids + self._word_ids(chunk[len(word) :].decode())
         text = chunk.decode()
         if "<|" in text:  # may hold a special token
             return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -70,14 +77,22 @@ class WordTokenizer:
             words = (marks,)
         else:
             words = self._split(text)
-        return b"".join([self.whole.get(w) or self.merged[w] for w in words])
+        return b"".join(map(self._word_ids, words))
 
     def count(self, text: str) -> int:
-        return sum(map(self.known_counts.__getitem__, text.encode().split()))
+        return sum(map(self.known_counts.__getitem__, chunks(text)))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known_ids.__getitem__, text.encode().split()))
+        return b"".join(map(self.known_ids.__getitem__, chunks(text)))
+
+
+def chunks(text: str) -> list[bytes]:
+    """The parts of a text between ASCII white space; of ASCII texts in lower case, as the vocabulary is.
+
+    Only special tokens tell upper from lower case, so texts that may hold one stay as they are.
+    """
+    return (text.lower() if text.isascii() and "<|" not in text else text).encode().split()
 
 
 def pack(ids) -> bytes:

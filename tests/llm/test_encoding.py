@@ -46,6 +46,17 @@ def test_token_counts_and_packing_match_the_library(spark):
     assert len(sequences) <= sum(len(x) + 1 for x in ids) / 50 * 1.02 + 1
 
 
+def test_words_in_upper_and_lower_case_are_worked_out_once():
+    """Words are made up for the test."""
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    words = word_tokens.WordTokenizer(open(path("word_bpe_49k.json"), encoding="utf-8").read())
+    for text in ("Relynthan relynthan RELYNTHAN\nrelynthan", "Relynthan <|ENDOFTEXT|>", "<|endoftext|>relynthan<|"):
+        assert words.encode(text) == word_tokens.pack(library.encode(text, add_special_tokens=False).ids)
+        assert words.count(text) == len(words.encode(text)) // 4
+        if "<|" not in text:
+            assert len(words.known_ids) == 1
+
+
 def test_exchanges_empty_bins():
     sizes = np.array([6, 4, 4, 3, 3])  # 6 + 4 and 4 + 3 + 3
     bins = packing.improve([[0, 3], [1, 2], [4]], sizes, 10)
