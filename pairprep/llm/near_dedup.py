@@ -208,7 +208,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     best = pairs.select(F.explode(F.array("a", "b")).alias("id"), partner.alias("p")).groupBy("id").agg(F.max("p").alias("p"))
     likeliest = best.select("p.pair.*").distinct()
     first = confirmed(likeliest.select("a", "b", F.col("a").alias("src"), F.col("b").alias("dst")))
-    groups = connected_components(ends, first)
+    groups = staged(connected_components(ends, first), "groups")
     between = _joined(pairs.select("a", "b").join(likeliest, ["a", "b"], "left_anti"), groups, "component")
     between = between.withColumnsRenamed({"component_a": "src", "component_b": "dst"}).where("src != dst")
     joined = connected_components(groups.select(F.col("component").alias("id")), confirmed(between))

@@ -65,16 +65,22 @@ def _summed(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iter
     for batch in parts:
         for data in batch["counts"]:
             total += np.frombuffer(data.as_buffer(), np.uint32)
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()])], ["part", "counts"])
+    total = np.minimum(total, 0xFFFFFFFF)
+    weights = np.frexp(total.astype(np.float32))[1].astype(np.uint8).tobytes()
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([weights]), pa.array([int(total.sum())])], ["part", "weights", "held"])
 
 
-def holders(docs: DataFrame, length: int) -> np.ndarray:
-    """About how many documents hold the shingles of each slot; of the same size for every corpus."""
-    parts = docs.select("text").mapInArrow(_slot_counter(length), "part int, counts binary").groupBy("part").applyInArrow(_summed, "part int, counts binary")
-    total = np.zeros((1 << SLOT_BITS - PART_BITS, 1 << PART_BITS), np.uint32)
+def holders(docs: DataFrame, length: int) -> tuple[np.ndarray, float]:
+    """About how many documents hold the shingles of each slot, as powers of two, and their mean.
+
+    One byte a slot, whatever the corpus.
+    """
+    parts = docs.select("text").mapInArrow(_slot_counter(length), "part int, counts binary").groupBy("part").applyInArrow(_summed, "part int, weights binary, held long")
+    weights, held = np.zeros((1 << SLOT_BITS - PART_BITS, 1 << PART_BITS), np.uint8), 0
     for row in parts.collect():
-        total[row.part] = np.frombuffer(row.counts, np.uint32)
-    return total.ravel()
+        weights[row.part] = np.frombuffer(row.weights, np.uint8)
+        held += row.held
+    return weights.ravel(), held / weights.size
 
 
 def _describer(sent, length: int, linked: int):
@@ -140,10 +146,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """
     spark = docs.sparkSession
     docs = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    counts = holders(docs, length)
-    level = 2 * float(counts.mean()) + 2  # what a slot holds by chance
-    # Rounded to powers of two: within one, the order is that of the keys.
-    sent = spark.sparkContext.broadcast((np.frexp(counts.astype(np.float32))[1].astype(np.uint8), level))
+    # By powers of two: within one, the order is that of the keys.
+    weights, mean = holders(docs, length)
+    level = 2 * mean + 2  # what a slot holds by chance
+    sent = spark.sparkContext.broadcast((weights, level))
     kind = "struct<size:long,same:string,prefix:array<long>,shared:int>"
     described = staged(docs.select("id", F.arrow_udf(_describer(sent, length, linked), kind)("text").alias("_d")).select("id", "_d.*"), "prefixes")
     of_set = described.where("size > 0 and id is not null").groupBy("same").agg(F.min("id").alias("id"))

@@ -1,6 +1,7 @@
 """Connected components of a graph held as DataFrames of long ids.
 
-Every vertex that has a link starts labelled with its own id. In each round, every edge
+Every vertex that has a link starts labelled with the smallest id among itself
+and its neighbours. In each round, every edge
 offers the smaller of its two ends' labels to both ends and also to the
 vertices that those labels name, so whole labelled groups merge at once;
 then every vertex takes the label of its label. The rounds therefore grow
@@ -30,7 +31,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(vertices.sparkSession)
     low, high = F.least("src", "dst"), F.greatest("src", "dst")
     links = edges.select(low.alias("src"), high.alias("dst")).where("src < dst").distinct().checkpoint()
-    labels = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
+    labels = links.select(F.explode(F.array("src", "dst")).alias("id"), F.col("src").alias("label")).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
     total, settled = _label_sum(labels), None
     while total != settled:
         labels = _next_labels(labels, links).checkpoint()

@@ -34,3 +34,12 @@ def test_separate_groups_loops_and_repeated_edges(spark):
 
 def test_no_edges(spark):
     assert components(spark, [5, 6], []) == {5: 5, 6: 6}
+
+
+def test_linked_neighbours_settle_in_one_round(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "_next_labels", lambda *given, step=graph._next_labels: rounds.append(1) or step(*given))
+    edges = spark.createDataFrame([(1, n) for n in range(2, 9)] + [(20, 10)], "src long, dst long")
+    found = graph.connected_components(edges.selectExpr("dst as id"), edges).collect()
+    assert {r.id: r.component for r in found} == {**{n: 1 for n in range(1, 9)}, 10: 10, 20: 10}
+    assert len(rounds) == 1
