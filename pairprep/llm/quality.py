@@ -28,7 +28,7 @@ from pairprep.workspace import staged
 TRAINING_ROWS = 20_000
 
 #: Bytes of text whose statistics are counted together.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 250_000
 
 STATISTICS = [
     "log_bytes",  # ln(1 + bytes)
@@ -88,15 +88,14 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    parts: list[list[bytes]] = [[]]
-    size = 0
-    for text in texts.cast(pa.binary()).to_pylist():
+    counted, part, size = [np.zeros((0, len(STATISTICS)))], [], 0
+    for text in texts.cast(pa.binary()):
+        part.append(text.as_py())
+        size += len(part[-1])
         if size > BYTES_AT_ONCE:
-            parts.append([])
-            size = 0
-        parts[-1].append(text)
-        size += len(text)
-    found = np.concatenate([text_statistics(part) for part in parts if part] or [np.zeros((0, len(STATISTICS)))])
+            counted.append(text_statistics(part))
+            part, size = [], 0
+    found = np.concatenate([*counted, text_statistics(part)] if part else counted)
     offsets = np.arange(len(found) + 1, dtype=np.int32) * len(STATISTICS)
     return pa.ListArray.from_arrays(offsets, found.reshape(-1))
 

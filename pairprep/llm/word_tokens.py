@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import string
 import sys
+import weakref
 from array import array
 
 import pandas as pd
@@ -47,8 +48,9 @@ class WordTokenizer:
         self.whole = whole_tokens(self.tokenizer)
         latin = filter(str.isalpha, map(chr, range(128, 256)))
         self.letters = {ord(c): "".join(self._split(c)) for c in latin if c == c.lower()}
-        self.known_ids = Remembered(self.chunk_ids, REMEMBERED_CHUNKS)
-        self.known_counts = Remembered(lambda chunk: len(self.chunk_ids(chunk)) // 4, REMEMBERED_CHUNKS)
+        own = weakref.proxy(self)  # so that what is remembered goes as soon as the tokenizer does
+        self.known_ids = Remembered(lambda chunk: own.chunk_ids(chunk), REMEMBERED_CHUNKS)
+        self.known_counts = Remembered(lambda chunk: len(own.chunk_ids(chunk)) // 4, REMEMBERED_CHUNKS)
         return getattr(self, name)
 
     def _split(self, text: str) -> list[str]:

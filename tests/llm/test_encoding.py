@@ -1,8 +1,10 @@
 """Tokens, packing, fingerprints and chat formats against the tokenizer libraries and brute force."""
 
 import base64
+import gc
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -57,6 +59,18 @@ def test_words_in_upper_and_lower_case_are_worked_out_once():
             assert len(words.known_ids) == 1
 
 
+def test_remembered_words_go_with_their_tokenizer():
+    words = word_tokens.WordTokenizer(open(path("word_bpe_49k.json"), encoding="utf-8").read())
+    words.encode("some words")
+    known = weakref.ref(words.known_ids)
+    gc.disable()
+    try:
+        del words
+        assert known() is None
+    finally:
+        gc.enable()
+
+
 def test_exchanges_empty_bins():
     sizes = np.array([6, 4, 4, 3, 3])  # 6 + 4 and 4 + 3 + 3
     bins = packing.improve([[0, 3], [1, 2], [4]], sizes, 10)
