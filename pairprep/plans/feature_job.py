@@ -2,7 +2,7 @@
 
 Lines are scanned once. Each is tagged as header, record or error; records
 are cleaned and scored, errors keep their reason and raw text. Both kinds
-are staged together in one write, partitioned by status, under the shared
+are staged together in one write, in folders of their own, under the shared
 checkpoint folder. Only when that write has finished are the existing
 results and errors tables overwritten from the staged files, so a failure
 while computing leaves both tables as they were, and the expensive work is
@@ -15,6 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairprep import config, schemas
 from pairprep.counters import publish
@@ -45,6 +46,7 @@ def feature_rows(
     """
     lines = rebalance_lines(lines, rebalance) if rebalance else spread_for_python(lines)
     tagged, observation = extract(lines.select(*keep, "line"))
+    tagged = tagged.withColumn("line", F.when(F.col("status") == config.STATUS_ERROR, F.col("line")))
     if dictionary is not None and not isinstance(dictionary, Mapping):
         small = dictionary_mapping(dictionary)
         dictionary = dictionary if small is None else small
@@ -53,13 +55,17 @@ def feature_rows(
 
 
 def stage_features(rows: DataFrame, folder: str) -> None:
-    rows.write.partitionBy("status").parquet(folder)
+    """Write records and errors apart, by a flag: Spark sorts the rows by it, much faster than by the status text."""
+    flagged = rows.withColumn("rejected", F.col("status") == config.STATUS_ERROR).drop("status")
+    flagged.write.partitionBy("rejected").parquet(folder)
 
 
 def staged(spark: SparkSession, folder: str, status: str, schema=None) -> DataFrame:
-    """Staged rows of one status; ``schema`` keeps an empty run readable."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(folder).where(F.col("status") == status).drop("status")
+    """Staged rows of one status; ``schema``, that of the rows, keeps an empty run readable."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([f for f in schema if f.name != "status"]).add("rejected", "boolean"))
+    return reader.parquet(folder).where(F.col("rejected") == (status == config.STATUS_ERROR)).drop("rejected")
 
 
 def run_feature_job(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairprep import schemas
 from pairprep.operators.quality import row_count_check
-from pairprep.plans.feature_job import run_feature_job
+from pairprep.plans.feature_job import feature_rows, run_feature_job, stage_features, staged
 from pairprep.sources.lines import scan_lines
 from pairprep.sources.sinks import create_table, overwrite_table
 from pairprep.workspace import new_folder, unique_table_name
@@ -152,3 +152,13 @@ def test_counters_of_the_latest_runs(spark, sf0001):
     lines.extract(spark, sf0001).write.format("noop").mode("overwrite").save()
     feature_job.feature_job(spark, sf0001)
     assert counters.latest("extract") == counters.latest("feature_job") == expected
+
+
+def test_staged_records_carry_no_line_and_sort_by_a_flag(spark, scratch):
+    lines = spark.createDataFrame([("a;b;c;d",), ("a;b",), (None,)], "line string")
+    rows, _ = feature_rows(lines, None)
+    stage_features(rows, f"{scratch}/staged")
+    records, errors = (staged(spark, f"{scratch}/staged", status, rows.schema) for status in ("record", "error"))
+    assert [(r.source_address, r.line) for r in records.collect()] == [("a", None)]
+    assert sorted(str(r.line) for r in errors.collect()) == ["None", "a;b"]
+    assert "status" not in records.columns and "rejected" not in records.columns

@@ -147,3 +147,19 @@ def test_trigrams_of_many_pairs_count_as_those_of_each(monkeypatch, together):
     for some in (pairs, [("", "a")], []):
         found = similarity.trigram_dices([a for a, _ in some], [b for _, b in some]).tolist()
         assert [None if math.isnan(score) else score for score in found] == [trigram_dice(a, b) for a, b in some]
+
+
+@pytest.mark.parametrize("together", [24, 3])
+def test_jaro_winkler_of_many_pairs_is_that_of_each(monkeypatch, together):
+    monkeypatch.setattr(similarity, "MATCHED_CHARS", together)
+    choose = random.Random(2)
+    texts = [None if choose.random() < 0.1 else "".join(choose.choices("abc\0\U0001f600", k=choose.randrange(30))) for _ in range(4000)]
+    pairs = list(zip(texts[::2], texts[1::2]))
+    for some in (pairs, [("", "a")], []):
+        found = similarity.jaro_winklers([a for a, _ in some], [b for _, b in some]).tolist()
+        assert [None if math.isnan(score) else score for score in found] == [jaro_winkler(a, b) for a, b in some]
+
+
+def test_trigrams_of_very_many_characters():
+    a, b = "".join(map(chr, range(0x10000, 0x110000))), "".join(map(chr, range(0x10001, 0x110000)))
+    assert similarity.trigram_dices([a, "abcd"], [b, "abce"]).tolist() == [trigram_dice(a, b), 0.5]
